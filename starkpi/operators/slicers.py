@@ -46,6 +46,7 @@ def apply_slicers(
 ) -> DataFrame:
     """The fact lines passing every given slicer (except those named in ``skip``)."""
     fact = star.fact_sales if fact is None else fact
+    columns = fact.columns
     skip = set(skip)
     for name, values in normalize(slicers).items():
         if name in skip:
@@ -56,4 +57,4 @@ def apply_slicers(
         else:
             keys = star.table(table).where(F.col(name).isin(*values)).select(key)
             fact = fact.join(bounded_broadcast(star, table, keys), key, "left_semi")
-    return fact
+    return fact.select(*columns)
