@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import dashboard, kpis, reports
+from starkpi.plans import analysis, dashboard, kpis, quality, reports
 from starkpi.star import load_star
 
 
@@ -167,3 +167,89 @@ def dash_quarter_comparison(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, star_dir: str) -> DataFrame:
     return dashboard.refresh(load_star(spark, star_dir), dashboard.SAVED_VIEW)
+
+
+# --- validation of the declared constraints ---------------------------------------
+
+
+def check_primary_key(spark: SparkSession, star_dir: str) -> DataFrame:
+    return quality.check_primary_key(load_star(spark, star_dir))
+
+
+def check_not_null(spark: SparkSession, star_dir: str) -> DataFrame:
+    return quality.check_not_null(load_star(spark, star_dir))
+
+
+def check_foreign_keys(spark: SparkSession, star_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(load_star(spark, star_dir))
+
+
+def check_types(spark: SparkSession, star_dir: str) -> DataFrame:
+    return quality.check_types(load_star(spark, star_dir))
+
+
+def data_quality_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    return quality.data_quality_report(load_star(spark, star_dir))
+
+
+# --- order, product, discount, calendar and load analyses ---------------------------
+
+
+def order_rollup(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.order_rollup(load_star(spark, star_dir))
+
+
+def order_value_bands(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.order_value_bands(load_star(spark, star_dir))
+
+
+def discount_band_summary(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.discount_band_summary(load_star(spark, star_dir))
+
+
+def segment_channel_matrix(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.segment_channel_matrix(load_star(spark, star_dir))
+
+
+def daily_revenue(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.daily_revenue(load_star(spark, star_dir))
+
+
+def weekday_revenue(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.weekday_revenue(load_star(spark, star_dir))
+
+
+def product_first_last_sale(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.product_first_last_sale(load_star(spark, star_dir))
+
+
+def products_without_sales(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.products_without_sales(load_star(spark, star_dir))
+
+
+def top_products_per_category(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.top_products_per_category(load_star(spark, star_dir))
+
+
+def product_abc_class(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.product_abc_class(load_star(spark, star_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.revenue_reconciliation(load_star(spark, star_dir))
+
+
+def late_arrival_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.late_arrival_report(load_star(spark, star_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.duplicate_delivery_report(load_star(spark, star_dir))
+
+
+def reprice_lines(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.reprice_lines(load_star(spark, star_dir))
+
+
+def price_deviation_lines(spark: SparkSession, star_dir: str) -> DataFrame:
+    return analysis.price_deviation_lines(load_star(spark, star_dir))

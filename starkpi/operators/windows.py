@@ -44,8 +44,30 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def value_buckets(values: DataFrame, col: str, buckets: int, relative_error: float = 0.001) -> Column:
+    """A bucket number (0 = smallest values) cutting ``col`` at approximate quantiles.
+
+    The mapping is monotone in the value, so equal values always share a bucket and every
+    value of a higher bucket is larger than every value of a lower one. Only the
+    ``buckets - 1`` cut points reach the driver.
+    """
+    cuts: list = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        as_double = values.select(F.col(col).cast("double").alias("_q")).where(F.col("_q").isNotNull())
+        cuts = sorted(set(as_double.approxQuantile("_q", probs, relative_error)))
+    bucket = F.lit(0)
+    for cut in cuts:
+        bucket = bucket + F.when(F.col(col).cast("double") > F.lit(cut), 1).otherwise(0)
+    return bucket.cast("int")
+
+
+def _default_buckets(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+
+
 def global_dense_rank(
-    df: DataFrame, value: str, name: str = "rank", buckets: int | None = None, relative_error: float = 0.001
+    df: DataFrame, value: str, name: str = "rank", buckets: int | None = None
 ) -> DataFrame:
     """Dense rank of every row by ``value``, largest first, across the whole frame.
 
@@ -57,26 +79,12 @@ def global_dense_rank(
     from a table with one row per bucket; (5) join the ranks back to the rows by value.
     NULL values get a NULL rank.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    buckets = _default_buckets(df) if buckets is None else buckets
     values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    cuts: list = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        # Quantiles of a numeric column come back as doubles; only a few hundred reach the driver.
-        cuts = sorted(set(values.select(F.col("_v").cast("double").alias("_v")).approxQuantile("_v", probs, relative_error)))
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(F.col("_v").cast("double") > F.lit(cut), 1).otherwise(0)
-    bucketed = values.withColumn("_b", bucket.cast("int"))
-    # Largest values sit in the highest bucket; rank 1 is the largest value there.
+    bucketed = values.withColumn("_b", value_buckets(values, "_v", buckets))
     per_bucket = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_bucket.select(
-        "_b",
-        (F.sum("_n").over(Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna({"_offset": 0})
+    higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_b", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_offset"))
     within = bucketed.withColumn(
         "_r", F.dense_rank().over(Window.partitionBy("_b").orderBy(F.col("_v").desc()))
     )
@@ -84,3 +92,25 @@ def global_dense_rank(
         F.col("_v"), (F.col("_offset") + F.col("_r")).cast("long").alias(name)
     )
     return df.join(ranked, df[value] == ranked["_v"], "left").drop("_v")
+
+
+def global_running_sum(
+    df: DataFrame, value: str, tiebreak: str, name: str = "running", buckets: int | None = None
+) -> DataFrame:
+    """Running total of ``value`` in order value descending, then ``tiebreak`` ascending.
+
+    Rows are cut into buckets at quantiles of ``value`` (ties stay together), each bucket
+    gets its running total in parallel, and the totals of all higher buckets, from a
+    one-row-per-bucket table, are added. NULL values are not allowed in ``value``.
+    """
+    buckets = _default_buckets(df) if buckets is None else buckets
+    bucketed = df.withColumn("_b", value_buckets(df, value, buckets))
+    per_bucket = bucketed.groupBy("_b").agg(F.sum(value).alias("_s"))
+    higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_b", F.sum("_s").over(higher).alias("_offset"))
+    inside = Window.partitionBy("_b").orderBy(F.col(value).desc(), F.col(tiebreak).asc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    out = bucketed.withColumn("_in", F.sum(value).over(inside)).join(F.broadcast(offsets), "_b")
+    total = F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_in")
+    return out.withColumn(name, total.cast(df.schema[value].dataType)).drop("_b", "_in", "_offset")
