@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, dashboard, kpis, quality, reports
+from starkpi.plans import analysis, current, dashboard, kpis, quality, reports, sketches
 from starkpi.star import load_star
+from starkpi.workspace import job_dir
 
 
 # --- period, category and region reports (inner joins, rounded ratios) ---------------
@@ -253,3 +254,35 @@ def reprice_lines(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def price_deviation_lines(spark: SparkSession, star_dir: str) -> DataFrame:
     return analysis.price_deviation_lines(load_star(spark, star_dir))
+
+
+# --- approximate reports and samples --------------------------------------------------
+
+
+def approx_distinct_orders_by_month(spark: SparkSession, star_dir: str) -> DataFrame:
+    return sketches.approx_distinct_orders_by_month(load_star(spark, star_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, star_dir: str) -> DataFrame:
+    return sketches.approx_order_value_quantiles(load_star(spark, star_dir))
+
+
+def approx_heavy_products(spark: SparkSession, star_dir: str) -> DataFrame:
+    return sketches.approx_heavy_products(load_star(spark, star_dir))
+
+
+def sample_lines_by_region(spark: SparkSession, star_dir: str) -> DataFrame:
+    return sketches.sample_lines_by_region(load_star(spark, star_dir))
+
+
+# --- current-state tables ---------------------------------------------------------------
+
+
+def fact_dedupe_latest(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Write the current-state fact under the shared folder and return it read back."""
+    return current.write_current_state(load_star(spark, star_dir), job_dir(spark, "fact_dedupe_latest", star_dir))
+
+
+def fact_incremental_merge(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Merge the fact into a current-state table in four load-time batches."""
+    return current.incremental_merge(spark, load_star(spark, star_dir), job_dir(spark, "fact_incremental_merge", star_dir))
