@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starkpi.operators.joins import sales_model
 from starkpi.plans import analysis, current, dashboard, kpis, quality, reports, sketches
 from starkpi.star import load_star
+from starkpi.sources import csv as csv_io
+from starkpi.sources.layout import read_fact_layout, write_fact_layout
+from starkpi.sources.warehouse import warehouse_load as load_warehouse
+from starkpi.plans.kpi_job import run_kpis
 from starkpi.workspace import job_dir
 
 
@@ -286,3 +290,30 @@ def fact_dedupe_latest(spark: SparkSession, star_dir: str) -> DataFrame:
 def fact_incremental_merge(spark: SparkSession, star_dir: str) -> DataFrame:
     """Merge the fact into a current-state table in four load-time batches."""
     return current.incremental_merge(spark, load_star(spark, star_dir), job_dir(spark, "fact_incremental_merge", star_dir))
+
+
+# --- storage: CSV interchange, laid-out fact, warehouse load, whole KPI job -----------------
+
+
+def star_csv_roundtrip(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Export the star as headed CSV, read it back typed, and return the fact as read."""
+    folder = job_dir(spark, "star_csv_roundtrip", star_dir)
+    csv_io.export_star(load_star(spark, star_dir), folder)
+    return csv_io.load_star_csv(spark, folder).fact_sales
+
+
+def fact_layout_write(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Write the fact clustered by date with lookup statistics and return it read back."""
+    path = job_dir(spark, "fact_layout_write", star_dir)
+    write_fact_layout(load_star(spark, star_dir).fact_sales, path)
+    return read_fact_layout(spark, path)
+
+
+def warehouse_load(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Load the typed warehouse with quarantine and return per-table load counts."""
+    return load_warehouse(spark, load_star(spark, star_dir), job_dir(spark, "warehouse_load", star_dir))
+
+
+def kpi_run(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Run the whole KPI job, exporting five CSV tables, and return the run summary."""
+    return run_kpis(spark, star_dir, job_dir(spark, "kpi_run", star_dir))

@@ -18,6 +18,13 @@ def fact_dedupe_latest(star: Star) -> DataFrame:
     return latest(star.fact_sales)
 
 
+FACT_DEDUPE_LATEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY sales_id ORDER BY loaded_at DESC) AS rn FROM fact_sales) WHERE rn = 1
+"""
+LATEST_SQL = FACT_DEDUPE_LATEST_SQL
+
+
 def write_current_state(star: Star, path: str) -> DataFrame:
     """Write the current-state fact table to ``path`` and return it as read back."""
     fact_dedupe_latest(star).write.mode("overwrite").parquet(path)
