@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, current, dashboard, kpis, quality, reports, sketches
+from starkpi.plans import analysis, baskets, current, dashboard, generation, kpis, quality, reports, sketches
 from starkpi.star import load_star
 from starkpi.sources import csv as csv_io
 from starkpi.sources.layout import read_fact_layout, write_fact_layout
@@ -317,3 +317,32 @@ def warehouse_load(spark: SparkSession, star_dir: str) -> DataFrame:
 def kpi_run(spark: SparkSession, star_dir: str) -> DataFrame:
     """Run the whole KPI job, exporting five CSV tables, and return the run summary."""
     return run_kpis(spark, star_dir, job_dir(spark, "kpi_run", star_dir))
+
+
+# --- sample data ----------------------------------------------------------------------------
+
+
+def generate_fact(spark: SparkSession, star_dir: str) -> DataFrame:
+    """A seeded synthetic fact over the star's dimensions, as many lines as the star has."""
+    return generation.fact_like(load_star(spark, star_dir), seed=42)
+
+
+def sample_star_generate(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Write a 12,000-line sample star over the star's products and regions; report totals."""
+    star = load_star(spark, star_dir)
+    return generation.sample_star(spark, star.dim_product, star.dim_region, job_dir(spark, "sample_star", star_dir))
+
+
+# --- basket analyses --------------------------------------------------------------------------
+
+
+def frequent_itemsets(spark: SparkSession, star_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(load_star(spark, star_dir))
+
+
+def product_pair_affinity(spark: SparkSession, star_dir: str) -> DataFrame:
+    return baskets.product_pair_affinity(load_star(spark, star_dir))
+
+
+def co_purchase_components(spark: SparkSession, star_dir: str) -> DataFrame:
+    return baskets.co_purchase_components(load_star(spark, star_dir))
