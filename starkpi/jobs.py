@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, baskets, current, dashboard, generation, kpis, quality, reports, sketches
+from starkpi.plans import analysis, baskets, current, dashboard, generation, kpis, models, quality, reports, sketches
 from starkpi.star import load_star
 from starkpi.sources import csv as csv_io
 from starkpi.sources.layout import read_fact_layout, write_fact_layout
@@ -346,3 +346,18 @@ def product_pair_affinity(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def co_purchase_components(spark: SparkSession, star_dir: str) -> DataFrame:
     return baskets.co_purchase_components(load_star(spark, star_dir))
+
+
+# --- learned models ---------------------------------------------------------------------------
+
+
+def revenue_forecast(spark: SparkSession, star_dir: str) -> DataFrame:
+    return models.revenue_forecast(load_star(spark, star_dir))
+
+
+def product_clusters(spark: SparkSession, star_dir: str) -> DataFrame:
+    return models.product_clusters(load_star(spark, star_dir))
+
+
+def discount_response_model(spark: SparkSession, star_dir: str) -> DataFrame:
+    return models.discount_response(load_star(spark, star_dir))
