@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starkpi.operators.joins import sales_model
 from starkpi.plans import analysis, baskets, current, dashboard, generation, kpis, models, quality, reports, sketches
 from starkpi.star import load_star
+from starkpi.streaming import jobs as streams
 from starkpi.sources import csv as csv_io
 from starkpi.sources.layout import read_fact_layout, write_fact_layout
 from starkpi.sources.warehouse import warehouse_load as load_warehouse
@@ -361,3 +362,45 @@ def product_clusters(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def discount_response_model(spark: SparkSession, star_dir: str) -> DataFrame:
     return models.discount_response(load_star(spark, star_dir))
+
+
+# --- streaming: the fact table read as a stream of landed lines --------------------------------
+
+
+def _fact_source(star_dir: str) -> str:
+    return f"{star_dir.rstrip('/')}/fact_sales.parquet"
+
+
+def _dims(spark: SparkSession, star_dir: str) -> dict:
+    star = load_star(spark, star_dir)
+    return {"dim_date": star.dim_date, "dim_product": star.dim_product, "dim_region": star.dim_region}
+
+
+def stream_monthly_kpis(spark: SparkSession, star_dir: str) -> DataFrame:
+    return streams.stream_monthly_kpis(
+        spark, _fact_source(star_dir), load_star(spark, star_dir).dim_date, job_dir(spark, "stream_monthly_kpis", star_dir)
+    )
+
+
+def stream_daily_revenue_cutoff(spark: SparkSession, star_dir: str) -> DataFrame:
+    return streams.stream_daily_revenue_cutoff(
+        spark, _fact_source(star_dir), load_star(spark, star_dir).dim_date, job_dir(spark, "stream_daily_revenue_cutoff", star_dir)
+    )
+
+
+def stream_dedupe_sales(spark: SparkSession, star_dir: str) -> DataFrame:
+    return streams.stream_dedupe_sales(spark, _fact_source(star_dir), job_dir(spark, "stream_dedupe_sales", star_dir))
+
+
+def stream_upsert_latest(spark: SparkSession, star_dir: str) -> DataFrame:
+    return streams.stream_upsert_latest(spark, _fact_source(star_dir), job_dir(spark, "stream_upsert_latest", star_dir))
+
+
+def stream_arrival_hourly(spark: SparkSession, star_dir: str) -> DataFrame:
+    return streams.stream_arrival_hourly(spark, _fact_source(star_dir), job_dir(spark, "stream_arrival_hourly", star_dir))
+
+
+def stream_quarantine_bad_rows(spark: SparkSession, star_dir: str) -> DataFrame:
+    return streams.stream_quarantine_bad_rows(
+        spark, _fact_source(star_dir), _dims(spark, star_dir), job_dir(spark, "stream_quarantine_bad_rows", star_dir)
+    )

@@ -23,6 +23,8 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY sales_id ORDER BY loaded_at DESC) AS rn FROM fact_sales) WHERE rn = 1
 """
 LATEST_SQL = FACT_DEDUPE_LATEST_SQL
+# Whatever the batches, the merged table ends as the de-duplicated current state.
+FACT_INCREMENTAL_MERGE_SQL = FACT_DEDUPE_LATEST_SQL
 
 
 def write_current_state(star: Star, path: str) -> DataFrame:

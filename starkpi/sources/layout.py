@@ -34,3 +34,7 @@ def write_fact_layout(fact: DataFrame, path: str, files: int | None = None) -> N
 
 def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FACT_SALES).parquet(path)
+
+
+# Reference SQL of the laid-out fact as read back: the stored rows, unchanged.
+FACT_LAYOUT_WRITE_SQL = "SELECT * FROM fact_sales"
