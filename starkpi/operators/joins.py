@@ -1,9 +1,13 @@
 """Joins of the sales fact to its dimensions.
 
 Dimensions are joined with only the columns a query needs, so the Parquet scans read
-nothing else. A dimension is broadcast only after a bounded count proves it small; beyond
-the bound Spark plans a shuffle join and adaptive execution splits skewed keys (one
-product carries a tenth of all lines).
+nothing else. The join strategy is left to Spark's size checks: the planner broadcasts a
+dimension only when its estimated size (from the Parquet files, after column pruning)
+is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans from
+the measured shuffle sizes. A catalog that outgrows the threshold is joined by a
+shuffle join instead, where adaptive execution splits skewed keys (one product carries
+a tenth of all lines). ``fits_broadcast`` is the explicit row-count check for the few
+places that hint a broadcast of a derived table.
 """
 
 from __future__ import annotations
@@ -33,14 +37,14 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def bounded_broadcast(star: Star, name: str, df: DataFrame) -> DataFrame:
-    """Hint a broadcast of a projection of dimension ``name`` if the dimension is small.
+    """A projection of dimension ``name`` for joining to the fact.
 
-    The size check runs once per star and dimension (a limited count over the raw
-    dimension, which bounds every projection and distinct of it).
+    No hint is added unless the star was marked with a proven row bound for ``name``
+    (``star.small[name] = True``, e.g. after ``fits_broadcast``); otherwise Spark's
+    statistics-based broadcast threshold and adaptive execution choose the strategy,
+    which costs no extra job.
     """
-    if name not in star.small:
-        star.small[name] = fits_broadcast(star.table(name))
-    return F.broadcast(df) if star.small[name] else df
+    return F.broadcast(df) if star.small.get(name) else df
 
 
 def dim_projection(star: Star, name: str, cols: Iterable[str], distinct: bool = False) -> DataFrame:

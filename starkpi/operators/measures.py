@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starkpi.functions.columns import ratio
 from starkpi.operators.joins import bounded_broadcast, join_dims
 from starkpi.operators.slicers import Slicers, apply_slicers, normalize
+from starkpi.operators.windows import sorted_by
 from starkpi.star import Star
 
 # Attributes a grouping may use, by the table that holds them.
@@ -139,4 +140,4 @@ def calendar_period_measures(star: Star, slicers: Slicers | None = None) -> Data
         | F.col("previous_month_revenue").isNotNull()
         | F.col("previous_quarter_revenue").isNotNull()
     )
-    return out.where(keep).orderBy("year", "month_num")
+    return out.where(keep).transform(sorted_by("year", "month_num"))

@@ -35,6 +35,20 @@ def with_dense_rank(
     return df.withColumn(name, F.dense_rank().over(Window.partitionBy(*partition).orderBy(order)).cast("int"))
 
 
+def sort_small(df: DataFrame, *order) -> DataFrame:
+    """Sort a result whose size is bounded by the calendar or a dimension, not the fact.
+
+    The rows are gathered into one partition by a plain shuffle and sorted there, which
+    avoids the sampling pass a global range-partitioned sort would run first.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
+def sorted_by(*order):
+    """``df.transform(sorted_by(...))``: ``sort_small`` as a chainable step."""
+    return lambda df: sort_small(df, *order)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first k rows by ``order``; include tie-breakers in ``order`` for a stable cut.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starkpi.functions.columns import month_factor, pct_change, ratio, utc_date
 from starkpi.operators.joins import bounded_broadcast, join_dims, list_prices, with_list_price
 from starkpi.operators.measures import base_measures, with_avg_order_value
-from starkpi.operators.windows import global_running_sum
+from starkpi.operators.windows import global_running_sum, sorted_by
 from starkpi.plans import sqltext as q
 from starkpi.plans.kpis import LIST_PRICES_SQL
 from starkpi.schema import REVENUE_SUM
@@ -81,7 +81,7 @@ def discount_band_summary(star: Star) -> DataFrame:
     )
     total = F.sum("total_revenue").over(Window.partitionBy())
     share = F.when(total != 0, F.lit(100.0) * F.col("total_revenue").cast("double") / total.cast("double"))
-    return g.withColumn("revenue_share_pct", share).orderBy("discount_pct")
+    return g.withColumn("revenue_share_pct", share).transform(sorted_by("discount_pct"))
 
 
 DISCOUNT_BAND_SUMMARY_SQL = f"""
@@ -123,7 +123,7 @@ def daily_revenue(star: Star) -> DataFrame:
         F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
         F.coalesce("total_revenue", F.lit(0).cast(REVENUE_SUM)).cast(REVENUE_SUM).alias("total_revenue"),
         F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
-    ).orderBy("full_date")
+    ).transform(sorted_by("full_date"))
 
 
 DAILY_REVENUE_SQL = """
@@ -160,7 +160,7 @@ def weekday_revenue(star: Star) -> DataFrame:
         F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
         F.col("calendar_days").cast("long").alias("calendar_days"),
         ratio(revenue, "calendar_days").alias("avg_daily_revenue"),
-    ).orderBy("weekday_num")
+    ).transform(sorted_by("weekday_num"))
 
 
 WEEKDAY_REVENUE_SQL = """
@@ -238,7 +238,7 @@ def top_products_per_category(star: Star, k: int = 3) -> DataFrame:
     ranked = g.withColumn("product_rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("product_rank") <= k).select(
         "category", "product_rank", "product_id", "total_revenue"
-    ).orderBy("category", "product_rank")
+    ).transform(sorted_by("category", "product_rank"))
 
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starkpi.functions.columns import pct_change, quarter_num, ratio
 from starkpi.operators.joins import sales_model, with_list_price
 from starkpi.operators.measures import base_measures, with_avg_order_value
-from starkpi.operators.windows import global_dense_rank, top_k, with_dense_rank, with_previous
+from starkpi.operators.windows import global_dense_rank, sorted_by, top_k, with_dense_rank, with_previous
 from starkpi.plans import sqltext as q
 from starkpi.plans.reports import dip_columns, dip_sql, top_order
 from starkpi.star import Star
@@ -109,7 +109,7 @@ def regional_performance(model: DataFrame) -> DataFrame:
         .groupBy("region_name", "quarter_label")
         .agg(*base_measures())
         .select("region_name", "quarter_label", "total_revenue", "total_orders", "total_units")
-        .orderBy("region_name", "quarter_label")
+        .transform(sorted_by("region_name", "quarter_label"))
     )
 
 
@@ -216,7 +216,7 @@ def seasonal_mean(periods: DataFrame, axis: list[str], value: str, order: str) -
     return (
         periods.groupBy(*axis)
         .agg(ratio(F.sum(value), F.count(value)).alias("mean_revenue"))
-        .orderBy(order)
+        .transform(sorted_by(order))
     )
 
 

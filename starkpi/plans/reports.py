@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from starkpi.functions.columns import pct_change, quarter_num, round_ratio, year_month
 from starkpi.operators.joins import join_dims
 from starkpi.operators.measures import base_measures
-from starkpi.operators.windows import top_k, with_dense_rank, with_previous
+from starkpi.operators.windows import sorted_by, top_k, with_dense_rank, with_previous
 from starkpi.plans import sqltext as q
 from starkpi.schema import REVENUE_SUM
 from starkpi.star import Star
@@ -42,7 +42,7 @@ def monthly_sales(star: Star) -> DataFrame:
         "total_orders",
         "total_units",
         round_ratio("total_revenue", "total_orders", out=AOV).alias("avg_order_value"),
-    ).orderBy("year", "month_num")
+    ).transform(sorted_by("year", "month_num"))
 
 
 MONTHLY_SALES_SQL = f"""
@@ -137,7 +137,7 @@ def region_quarter_sales(star: Star) -> DataFrame:
         F.col("total_revenue").alias("revenue"),
         F.col("total_orders").alias("orders_count"),
         F.col("total_units").alias("units_sold"),
-    ).orderBy("region_name", "quarter_label")
+    ).transform(sorted_by("region_name", "quarter_label"))
 
 
 REGION_QUARTER_SALES_SQL = """
@@ -235,9 +235,9 @@ def region_category_revenue(star: Star) -> DataFrame:
 
 def region_category_matrix(star: Star) -> DataFrame:
     """Heat-map cells in long form; empty cells are absent."""
-    return region_category_revenue(star).orderBy(
+    return region_category_revenue(star).transform(sorted_by(
         F.col("region_name").asc(), F.col("revenue").desc_nulls_last()
-    )
+    ))
 
 
 REGION_CATEGORY_MATRIX_SQL = """
@@ -291,7 +291,7 @@ def yoy_monthly_growth(star: Star) -> DataFrame:
         round_ratio(
             (F.col("revenue") - F.col("previous_year_revenue")) * 100, "previous_year_revenue"
         ).alias("yoy_growth_pct"),
-    ).orderBy("year", "month_num")
+    ).transform(sorted_by("year", "month_num"))
 
 
 YOY_MONTHLY_GROWTH_SQL = f"""
@@ -311,7 +311,7 @@ def running_ytd_revenue(star: Star) -> DataFrame:
     w = Window.partitionBy("year").orderBy("month_num").rowsBetween(Window.unboundedPreceding, 0)
     return monthly_revenue(star).select(
         "year", "month_num", "revenue", F.sum("revenue").over(w).cast(REVENUE_SUM).alias("ytd_revenue")
-    ).orderBy("year", "month_num")
+    ).transform(sorted_by("year", "month_num"))
 
 
 RUNNING_YTD_REVENUE_SQL = """
@@ -357,7 +357,7 @@ def category_rank_by_quarter(star: Star) -> DataFrame:
     )
     agg = lines.groupBy("year", "quarter_label", "category").agg(F.sum("revenue").alias("revenue"))
     out = with_dense_rank(agg, "revenue", "category_rank", partition=["year", "quarter_label"])
-    return out.orderBy("year", "quarter_label", "category_rank", "category")
+    return out.transform(sorted_by("year", "quarter_label", "category_rank", "category"))
 
 
 CATEGORY_RANK_BY_QUARTER_SQL = """
@@ -400,7 +400,7 @@ def seasonal_dip_by_region(star: Star, quarter: str = "Q3") -> DataFrame:
         region=["region_name"],
     )
     quarterly = lines.groupBy("region_name", "year", "quarter_label").agg(F.sum("revenue").alias("revenue"))
-    return dip_columns(quarterly, quarter, ["region_name"]).orderBy("region_name")
+    return dip_columns(quarterly, quarter, ["region_name"]).transform(sorted_by("region_name"))
 
 
 def dip_sql(source: str, by: str | None = None) -> str:
@@ -443,9 +443,9 @@ def product_seasonality_index(star: Star) -> DataFrame:
     index = F.when(
         total != 0, F.lit(1200.0) * F.col("revenue").cast("double") / total.cast("double")
     )
-    return agg.select("category", "month_num", "revenue", index.alias("seasonality_index")).orderBy(
+    return agg.select("category", "month_num", "revenue", index.alias("seasonality_index")).transform(sorted_by(
         "category", "month_num"
-    )
+    ))
 
 
 PRODUCT_SEASONALITY_INDEX_SQL = """
@@ -474,7 +474,7 @@ def region_quarter_pivot(star: Star) -> DataFrame:
     wide = lines.groupBy("region_name").pivot("quarter_label", labels).agg(F.sum("revenue"))
     return wide.select(
         "region_name", *[F.col(lab).alias(f"{lab.lower()}_revenue") for lab in labels]
-    ).orderBy("region_name")
+    ).transform(sorted_by("region_name"))
 
 
 REGION_QUARTER_PIVOT_SQL = """

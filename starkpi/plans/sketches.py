@@ -9,15 +9,16 @@ from starkpi.operators.approx import approx_distinct, approx_quantiles, bernoull
 from starkpi.operators.joins import join_dims
 from starkpi.plans.analysis import order_rollup
 from starkpi.schema import REVENUE_SUM
+from starkpi.operators.windows import sorted_by
 from starkpi.star import Star
 
 
 def approx_distinct_orders_by_month(star: Star, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct orders per calendar month (HyperLogLog++, about 1% error)."""
     lines = join_dims(star.fact_sales.select("date_key", "order_id"), star, date=["year", "month_num"])
-    return approx_distinct(lines, ["year", "month_num"], "order_id", "approx_orders", rsd).orderBy(
+    return approx_distinct(lines, ["year", "month_num"], "order_id", "approx_orders", rsd).transform(sorted_by(
         "year", "month_num"
-    )
+    ))
 
 
 def approx_order_value_quantiles(star: Star, accuracy: int = 10_000) -> DataFrame:
@@ -26,7 +27,7 @@ def approx_order_value_quantiles(star: Star, accuracy: int = 10_000) -> DataFram
     orders = orders.select(F.col("first_date_key").alias("date_key"), "order_revenue")
     orders = join_dims(orders, star, date=["year"])
     q = approx_quantiles(orders, ["year"], "order_revenue", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, accuracy)
-    return q.select("year", *[F.col(c).cast(REVENUE_SUM).alias(c) for c in ("p50", "p90", "p99")]).orderBy("year")
+    return q.select("year", *[F.col(c).cast(REVENUE_SUM).alias(c) for c in ("p50", "p90", "p99")]).transform(sorted_by("year"))
 
 
 def approx_heavy_products(star: Star, min_share: float = 0.01) -> DataFrame:

@@ -54,11 +54,12 @@ class Star:
 def load_star(spark: SparkSession, path: str, fmt: str = "parquet") -> Star:
     """Load the four tables of a star stored as ``{path}/{table}.{fmt}``.
 
-    Columns are conformed to the declared types; reading stays lazy so Catalyst can prune
-    columns and push filters into the scans of each query built on top.
+    Tables are read under their declared schemas, which spares a footer read per table to
+    infer them, and conformed to the declared types. Reading stays lazy so Catalyst can
+    prune columns and push filters into the scans of each query built on top.
     """
     tables = {}
     for name in TABLES:
-        df = spark.read.format(fmt).load(f"{path.rstrip('/')}/{name}.{fmt}")
+        df = spark.read.format(fmt).schema(SCHEMAS[name]).load(f"{path.rstrip('/')}/{name}.{fmt}")
         tables[name] = conform(df, name)
     return Star(**tables)
