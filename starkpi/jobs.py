@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, baskets, current, dashboard, generation, kpis, models, quality, reports, sketches
+from starkpi.plans import analysis, basics, baskets, current, dashboard, generation, kpis, models, quality, reports, sketches
 from starkpi.star import load_star
 from starkpi.streaming import jobs as streams
 from starkpi.sources import csv as csv_io
@@ -404,3 +404,222 @@ def stream_quarantine_bad_rows(spark: SparkSession, star_dir: str) -> DataFrame:
     return streams.stream_quarantine_bad_rows(
         spark, _fact_source(star_dir), _dims(spark, star_dir), job_dir(spark, "stream_quarantine_bad_rows", star_dir)
     )
+
+
+# --- building blocks: one small query per operator, over the whole star --------------------------
+
+
+def csv_scan_inferred(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.csv_scan_inferred(spark, load_star(spark, star_dir), job_dir(spark, "csv_scan_inferred", star_dir))
+
+
+def csv_scan_dates(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.csv_scan_dates(spark, load_star(spark, star_dir), job_dir(spark, "csv_scan_dates", star_dir))
+
+
+def csv_load_star(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.csv_load_star(spark, load_star(spark, star_dir), job_dir(spark, "csv_load_star", star_dir))
+
+
+def table_recreate(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.table_recreate(spark, load_star(spark, star_dir), job_dir(spark, "table_recreate", star_dir))
+
+
+def dim_product_build(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.product_dimension(spark, load_star(spark, star_dir).dim_product)
+
+
+def dim_region_build(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.region_dimension(spark, load_star(spark, star_dir).dim_region)
+
+
+def csv_export_star(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.csv_export_star(spark, load_star(spark, star_dir), job_dir(spark, "csv_export_star", star_dir))
+
+
+def csv_export_kpis(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.csv_export_kpis(spark, load_star(spark, star_dir), job_dir(spark, "csv_export_kpis", star_dir))
+
+
+def dim_date_build(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.dim_date_build(spark, load_star(spark, star_dir))
+
+
+def project_columns(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.project_columns(load_star(spark, star_dir))
+
+
+def derive_columns(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.derive_columns(load_star(spark, star_dir))
+
+
+def filter_compare(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.filter_compare(load_star(spark, star_dir))
+
+
+def case_quarter_num(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.case_quarter_num(load_star(spark, star_dir))
+
+
+def case_in_list(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.case_in_list(load_star(spark, star_dir))
+
+
+def cte_compose(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.cte_compose(load_star(spark, star_dir))
+
+
+def join_inner_dim(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.join_inner_dim(load_star(spark, star_dir))
+
+
+def join_inner_star(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.join_inner_star(load_star(spark, star_dir))
+
+
+def join_period_shift(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.join_period_shift(load_star(spark, star_dir))
+
+
+def agg_sum_by(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.agg_sum_by(load_star(spark, star_dir))
+
+
+def agg_count_distinct(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.agg_count_distinct(load_star(spark, star_dir))
+
+
+def agg_multi_measure(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.agg_multi_measure(load_star(spark, star_dir))
+
+
+def agg_global(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.agg_global(load_star(spark, star_dir))
+
+
+def agg_filtered_max(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.agg_filtered_max(load_star(spark, star_dir))
+
+
+def win_lag(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.win_lag(load_star(spark, star_dir))
+
+
+def win_share_of_total(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.win_share_of_total(load_star(spark, star_dir))
+
+
+def win_dense_rank(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.win_dense_rank(load_star(spark, star_dir))
+
+
+def sort_ascending(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.sort_ascending(load_star(spark, star_dir))
+
+
+def sort_mixed(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.sort_mixed(load_star(spark, star_dir))
+
+
+def first_match(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.first_match(load_star(spark, star_dir))
+
+
+def fn_concat(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_concat(load_star(spark, star_dir))
+
+
+def fn_zero_pad(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_zero_pad(load_star(spark, star_dir))
+
+
+def fn_cast(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_cast(load_star(spark, star_dir))
+
+
+def fn_round_money(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_round_money(load_star(spark, star_dir))
+
+
+def fn_safe_divide(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_safe_divide(load_star(spark, star_dir))
+
+
+def fn_pct_change(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_pct_change(load_star(spark, star_dir))
+
+
+def fn_date_key(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_date_key(load_star(spark, star_dir))
+
+
+def fn_date_parts(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_date_parts(load_star(spark, star_dir))
+
+
+def fn_month_name(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_month_name(load_star(spark, star_dir))
+
+
+def fn_month_start(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_month_start(load_star(spark, star_dir))
+
+
+def fn_date_shift(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_date_shift(load_star(spark, star_dir))
+
+
+def fn_format_number(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.fn_format_number(load_star(spark, star_dir))
+
+
+def measure_total_revenue(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.measure_total_revenue(load_star(spark, star_dir))
+
+
+def measure_total_orders(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.measure_total_orders(load_star(spark, star_dir))
+
+
+def measure_total_units(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.measure_total_units(load_star(spark, star_dir))
+
+
+def measure_avg_order_value(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.measure_avg_order_value(load_star(spark, star_dir))
+
+
+def measure_previous_month(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.measure_previous_month(load_star(spark, star_dir))
+
+
+def measure_mom_growth(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.measure_mom_growth(load_star(spark, star_dir))
+
+
+def measure_previous_quarter(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.measure_previous_quarter(load_star(spark, star_dir))
+
+
+def measure_qoq_growth(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.measure_qoq_growth(load_star(spark, star_dir))
+
+
+def assign_uniform(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.assign_uniform(load_star(spark, star_dir))
+
+
+def assign_weighted(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.assign_weighted(load_star(spark, star_dir))
+
+
+def top_k_lines(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.top_k_lines(load_star(spark, star_dir))
+
+
+def normalize_weights(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.product_line_weights(load_star(spark, star_dir))
+
+
+def redraw_within_month(spark: SparkSession, star_dir: str) -> DataFrame:
+    return basics.redraw_days(load_star(spark, star_dir))

@@ -120,3 +120,66 @@ def generate_fact(
         "customer_segment",
         "sales_channel",
     )
+
+
+# Month weights, January to December, that decide how often a drawn sale day is kept:
+# with probability 1 - weight / 1.25 it is redrawn within the same month.
+MONTH_WEIGHTS = (1.05, 1.02, 1.08, 1.10, 1.12, 1.06, 0.82, 0.79, 0.76, 1.04, 1.15, 1.21)
+REDRAW_SCALE = 1.25
+
+
+def normalize_weights(df: DataFrame, weight: str, name: str = "weight") -> DataFrame:
+    """Scale a weight column so that it sums to one (NULL weights count as zero)."""
+    total = df.agg(F.sum(weight).alias("_total"))
+    w = F.coalesce(F.col(weight), F.lit(0)).cast("double") / F.col("_total").cast("double")
+    return df.crossJoin(F.broadcast(total)).withColumn(name, w).drop("_total")
+
+
+def pick_by_counts(
+    lines: DataFrame, u: Column, counts: DataFrame, key: str, count: str = "n", buckets: int = 1024
+) -> DataFrame:
+    """Attach a ``key`` to every line, drawn with probability proportional to ``count``.
+
+    The draw is the integer r = floor(u x total); each key owns the integer interval
+    [lo, hi) of its cumulative counts. The interval lookup is a range join made into an
+    equi-join: intervals are listed under every one of ``buckets`` equal slices they
+    touch, and each line looks only into its own slice. Counts must be whole numbers.
+    """
+    from starkpi.operators.windows import global_running_sum
+
+    positive = counts.where(F.col(count) > 0).select(key, F.col(count).cast("long").alias("_n"))
+    cum = global_running_sum(positive, "_n", key, name="_hi")
+    total = positive.agg(F.sum("_n").alias("_total"))
+    cum = cum.crossJoin(F.broadcast(total)).withColumn("_lo", F.col("_hi") - F.col("_n"))
+    first = F.call_function("div", F.col("_lo") * buckets, F.col("_total"))
+    last = F.call_function("div", (F.col("_hi") - 1) * buckets, F.col("_total"))
+    slices = cum.select(key, "_lo", "_hi", F.explode(F.sequence(first, last)).alias("_slice"))
+    drawn = lines.crossJoin(F.broadcast(total)).withColumn("_r", F.floor(u * F.col("_total")).cast("long"))
+    drawn = drawn.withColumn("_slice", F.call_function("div", F.col("_r") * buckets, F.col("_total")))
+    matched = drawn.join(slices, "_slice").where((F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi")))
+    return matched.drop("_slice", "_r", "_lo", "_hi", "_total")
+
+
+def redraw_within_month(lines: DataFrame, dates: DataFrame, seed: int, key: str = "sales_id") -> DataFrame:
+    """Move some lines to another day of the same calendar month.
+
+    A line's day is kept with probability weight(month) / 1.25 and otherwise redrawn
+    uniformly among the calendar's days of that month, so month volumes keep their
+    shares while the days within a month are reshuffled. Adds ``redrawn_date_key``;
+    NULL when the line's date_key is not a calendar day.
+    """
+    weights = F.element_at(F.array(*[F.lit(w) for w in MONTH_WEIGHTS]), F.col("month_num"))
+    months = dates.groupBy("year", "month_num").agg(
+        F.min("full_date").alias("_first"), F.count(F.lit(1)).alias("_days")
+    )
+    days = dates.select("date_key", "year", "month_num")
+    out = lines.join(days, "date_key", "left").join(months, ["year", "month_num"], "left")
+    keep = uniform(seed, "redraw", F.col(key)) <= weights / F.lit(REDRAW_SCALE)
+    offset = F.floor(uniform(seed, "redraw_day", F.col(key)) * F.col("_days")).cast("int")
+    moved = F.date_add(F.col("_first"), offset)
+    new_day = F.when(keep, F.col("date_key")).otherwise(
+        (F.year(moved) * 10000 + F.month(moved) * 100 + F.dayofmonth(moved)).cast("int")
+    )
+    return out.withColumn("redrawn_date_key", F.when(F.col("_first").isNotNull(), new_day)).drop(
+        "year", "month_num", "_first", "_days"
+    )

@@ -87,12 +87,21 @@ def evaluate(
     return agg.select(*by, *measures)
 
 
-def _monthly_revenue(lines: DataFrame, star: Star) -> DataFrame:
+def monthly_revenue_by_start(lines: DataFrame, star: Star) -> DataFrame:
     """Revenue per calendar month_start of the lines dated on the calendar."""
     days = bounded_broadcast(star, "dim_date", star.dim_date.select("date_key", "month_start"))
     return lines.join(days, "date_key").groupBy("month_start").agg(F.sum("revenue").alias("revenue"))
 
 
+def shift_period(monthly: DataFrame, months: int, value: str, name: str) -> DataFrame:
+    """Re-key a (month_start, value) table ``months`` calendar months later.
+
+    Joining the result to the calendar on month_start pairs each month with the value of
+    the month ``months`` earlier, whether or not the months between had sales.
+    """
+    return monthly.select(F.add_months("month_start", months).alias("month_start"), F.col(value).alias(name))
+
+
 def calendar_period_measures(star: Star, slicers: Slicers | None = None) -> DataFrame:
     """Monthly revenue with previous-month and previous-quarter revenue and growth.
 
@@ -104,20 +113,14 @@ def calendar_period_measures(star: Star, slicers: Slicers | None = None) -> Data
     """
     chosen = normalize(slicers)
     lines = apply_slicers(star, chosen, skip=("quarter_label",))
-    monthly = _monthly_revenue(lines.select("date_key", "revenue"), star)
+    monthly = monthly_revenue_by_start(lines.select("date_key", "revenue"), star)
     months = star.dim_date
     if "quarter_label" in chosen:
         months = months.where(F.col("quarter_label").isin(*chosen["quarter_label"]))
     months = months.select("year", "month_num", "month_start").distinct()
     cur = monthly.select("month_start", F.col("revenue").alias("total_revenue"))
-    prev_m = monthly.select(
-        F.add_months("month_start", 1).alias("month_start"),
-        F.col("revenue").alias("previous_month_revenue"),
-    )
-    prev_q = monthly.select(
-        F.add_months("month_start", 3).alias("month_start"),
-        F.col("revenue").alias("previous_quarter_revenue"),
-    )
+    prev_m = shift_period(monthly, 1, "revenue", "previous_month_revenue")
+    prev_q = shift_period(monthly, 3, "revenue", "previous_quarter_revenue")
     out = (
         months.join(cur, "month_start", "left")
         .join(prev_m, "month_start", "left")
