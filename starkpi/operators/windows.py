@@ -58,6 +58,24 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def top_k_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, name: str, salt: str, salts: int = 64
+) -> DataFrame:
+    """The first k rows of each group by ``order`` (a total order), numbered 1..k as ``name``.
+
+    A group as large as the table would sort in one task under a plain window. Rows are
+    first spread over ``salts`` sub-groups by a hash of the ``salt`` column and only each
+    sub-group's first k survive; the exact top k of the group is among those k x salts
+    rows, which are then ranked per group.
+    """
+    sub = F.pmod(F.xxhash64(F.col(salt)), F.lit(salts))
+    pre = df.withColumn("_salt", sub).withColumn(
+        "_pre", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order))
+    ).where(F.col("_pre") <= k)
+    ranked = pre.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
+    return ranked.where(F.col(name) <= k).drop("_salt", "_pre")
+
+
 def value_buckets(values: DataFrame, col: str, buckets: int, relative_error: float = 0.001) -> Column:
     """A bucket number (0 = smallest values) cutting ``col`` at approximate quantiles.
 

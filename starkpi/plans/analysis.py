@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starkpi.functions.columns import month_factor, pct_change, ratio, utc_date
 from starkpi.operators.joins import bounded_broadcast, join_dims, list_prices, with_list_price
 from starkpi.operators.measures import base_measures, with_avg_order_value
-from starkpi.operators.windows import global_running_sum, sorted_by
+from starkpi.operators.windows import global_running_sum, sorted_by, top_k_per_group
 from starkpi.plans import sqltext as q
 from starkpi.plans.kpis import LIST_PRICES_SQL
 from starkpi.schema import REVENUE_SUM
@@ -234,9 +234,9 @@ def top_products_per_category(star: Star, k: int = 3) -> DataFrame:
         bounded_broadcast(star, "dim_product", cats), "product_id"
     )
     g = lines.groupBy("category", "product_id").agg(F.sum("revenue").alias("total_revenue"))
-    w = Window.partitionBy("category").orderBy(F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc())
-    ranked = g.withColumn("product_rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("product_rank") <= k).select(
+    order = [F.col("total_revenue").desc_nulls_last(), F.col("product_id").asc()]
+    ranked = top_k_per_group(g, ["category"], order, k, "product_rank", salt="product_id")
+    return ranked.select(
         "category", "product_rank", "product_id", "total_revenue"
     ).transform(sorted_by("category", "product_rank"))
 

@@ -15,27 +15,40 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _configured_root(spark: SparkSession) -> str | None:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
+# Temporary roots made for local sessions without a configured folder, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def _context(spark: SparkSession):
     try:
-        return spark.sparkContext.getCheckpointDir()
+        return spark.sparkContext
     except Exception:
         return None
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output and checkpoints."""
-    root = _configured_root(spark)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master if hasattr(spark, "sparkContext") else ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="starkpi-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    """The shared folder for job output, also made the context's checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``; without it, from the checkpoint folder already
+    set on the context. A local session with neither gets a fresh temporary folder.
+    Reliable ``DataFrame.checkpoint()`` calls then write under the same root.
+    """
+    sc = _context(spark)
+    app = sc.applicationId if sc is not None else ""
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(app)
+    current = sc.getCheckpointDir() if sc is not None else None
+    if not root and current:
+        root = current
+    if not root:
+        master = sc.master if sc is not None else ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="starkpi-")
+        _LOCAL_ROOTS[app] = root
+    root = root.rstrip("/")
+    if sc is not None and not current:
+        sc.setCheckpointDir(f"{root}/checkpoints")
+    return root
 
 
 def slug(text: str) -> str:
