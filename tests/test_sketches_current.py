@@ -99,3 +99,18 @@ def test_incremental_merge_on_odd_rows(spark, odd_star, odd_duck):
     root = tempfile.mkdtemp(prefix="merge-odd-")
     out = current.incremental_merge(spark, odd_star, root)
     assert_same_rows(rows_of_spark(out), rows_of_duck(odd_duck, LATEST_SQL))
+
+
+def test_bucketed_state_rewrites_only_touched_buckets(spark, star, duck):
+    from starkpi.operators.current_state import VersionedTable
+    from starkpi.schema import FACT_SALES
+
+    root = tempfile.mkdtemp(prefix="buckets-")
+    table = VersionedTable(spark, root, FACT_SALES, bucket_width=5000)
+    fact = star.fact_sales
+    table.apply(1, fact.where(F.col("sales_id") < 20000))
+    table.apply(2, fact.where(F.col("sales_id") >= 20000))
+    table.apply(2, fact.where(F.col("sales_id") >= 20000))  # a rerun of a committed batch changes nothing
+    manifest = {r.bucket: r.data_version for r in table.manifest(table.committed_version()).collect()}
+    assert manifest[0] == 1 and max(manifest.values()) == 2
+    assert_same_rows(rows_of_spark(table.read()), rows_of_duck(duck, LATEST_SQL))
