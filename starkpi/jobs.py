@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, basics, baskets, current, dashboard, generation, kpis, models, quality, reports, sketches
+from starkpi.plans import analysis, basics, baskets, current, dashboard, generation, kpis, labels, models, quality, reports, sketches
 from starkpi.star import load_star
 from starkpi.streaming import jobs as streams
 from starkpi.sources import csv as csv_io
@@ -623,3 +623,10 @@ def normalize_weights(spark: SparkSession, star_dir: str) -> DataFrame:
 
 def redraw_within_month(spark: SparkSession, star_dir: str) -> DataFrame:
     return basics.redraw_days(load_star(spark, star_dir))
+
+
+# --- text label variants -------------------------------------------------------------------------
+
+
+def label_variants_report(spark: SparkSession, star_dir: str) -> DataFrame:
+    return labels.label_variants_report(load_star(spark, star_dir))

@@ -1,7 +1,7 @@
 """Declared schema of the retail star.
 
 The star has one fact table of sales lines and three dimensions. These declarations are
-the contract the quality checks, the typed CSV reader and the warehouse loader enforce.
+what the quality checks, the typed CSV reader and the warehouse loader enforce.
 Ids that the original schema declares as 32-bit integers are widened to 64 bits where the
 data outgrows them (sales_id, product_id).
 """

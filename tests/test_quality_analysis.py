@@ -45,3 +45,22 @@ def test_not_null_lists_all_27_columns(star):
 
 def test_quality_report_has_16_rows(star):
     assert quality.data_quality_report(star).count() == 16
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_label_variants_report(request, which):
+    from starkpi.plans import labels
+
+    star = request.getfixturevalue("star" if which == "sf" else "odd_star")
+    duck = request.getfixturevalue("duck" if which == "sf" else "odd_duck")
+    assert_same_rows(rows_of_spark(labels.label_variants_report(star)), rows_of_duck(duck, labels.LABEL_VARIANTS_REPORT_SQL))
+
+
+def test_label_key_folds_variants(spark):
+    # Made-up labels: spelling variants of one channel.
+    from pyspark.sql import functions as F
+
+    from starkpi.plans.labels import label_key
+
+    df = spark.createDataFrame([("In-Store",), ("IN-STORE",), ("In Store",), (" in  store ",)], "v string")
+    assert {r[0] for r in df.select(label_key(F.col("v"))).collect()} == {"in store"}
