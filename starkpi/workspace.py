@@ -56,9 +56,15 @@ def slug(text: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]+", "_", text).strip("_") or "root"
 
 
+# Version of the on-disk layout of job folders (tables, commit logs, streaming state).
+# A change of layout takes a new number, so state written in an older layout is never
+# read back as if it were current.
+LAYOUT = "layout=2"
+
+
 def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """A stable folder for a job's output, one per job and input location."""
-    parts = [shared_root(spark), "starkpi", slug(job)]
+    parts = [shared_root(spark), "starkpi", LAYOUT, slug(job)]
     if source is not None:
         parts.append(slug(source))
     return "/".join(parts)
@@ -66,4 +72,4 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job."""
-    return "/".join([shared_root(spark), "starkpi", slug(job), uuid.uuid4().hex])
+    return "/".join([shared_root(spark), "starkpi", LAYOUT, slug(job), uuid.uuid4().hex])
