@@ -66,3 +66,21 @@ def test_sample_star_writes_four_tables(spark, star):
     assert spark.read.parquet(f"{out}/dim_date.parquet").count() == 365
     again = sample_star(spark, star.dim_product, star.dim_region, out, n=3000, seed=42).collect()[0]
     assert again == row
+
+
+def test_generated_star_is_valid_and_shows_the_seasonal_dip(spark, star):
+    from starkpi.operators.joins import sales_model
+    from starkpi.plans import kpis, quality
+    from starkpi.star import Star
+
+    dates = date_dimension(spark, "2023-01-01", "2023-12-31")
+    products = star.dim_product.dropDuplicates(["product_id"]).where(
+        F.col("category").isNotNull() & F.col("unit_cost").isNotNull() & (F.length("product_name") <= 100)
+    )
+    fact = generate_fact(dates, products, star.dim_region, 100_000, 42)
+    generated = Star(dim_date=dates, dim_product=products, dim_region=star.dim_region, fact_sales=fact)
+    report = {(r.table_name, r.rule): r.violations for r in quality.data_quality_report(generated).collect()}
+    assert all(report[("fact_sales", rule)] == 0 for rule in ("primary_key", "not_null", "foreign_key", "length"))
+    dip = kpis.quarter_dip(kpis.quarterly_performance(sales_model(generated))).collect()[0].dip_pct
+    # Expected dip: 1 - (92 days x 0.84) / (31 + 61 x 1.06) = 19.2%.
+    assert abs(dip - 19.2) < 5
