@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkpi.operators.windows import materialize
+
 
 def basket_items(fact: DataFrame, order: str = "order_id", item: str = "product_id") -> DataFrame:
     """Distinct (order, item) pairs with both values present."""
@@ -57,25 +59,17 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.001) -> DataFrame:
     b = baskets(fact).persist()
     try:
         n = b.count()
-        return _materialize(mine_itemsets(b, min_count(min_support, n), n))
+        return materialize(mine_itemsets(b, min_count(min_support, n), n))
     finally:
         b.unpersist()
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    from starkpi.workspace import shared_root
-
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def pair_affinity(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     """Product pairs together in at least ``min_orders`` baskets, with confidence and lift."""
     b = baskets(fact).persist()
     try:
         n = b.count()
-        sets = _materialize(mine_itemsets(b, min_orders, n))
+        sets = materialize(mine_itemsets(b, min_orders, n))
     finally:
         b.unpersist()
     singles = sets.where(F.col("item_count") == 1).select(F.col("items")[0].alias("_item"), F.col("support").alias("_orders"))

@@ -145,10 +145,10 @@ def pick_by_counts(
     equi-join: intervals are listed under every one of ``buckets`` equal slices they
     touch, and each line looks only into its own slice. Counts must be whole numbers.
     """
-    from starkpi.operators.windows import global_running_sum
+    from starkpi.operators.windows import global_running_sum, materialize
 
-    positive = counts.where(F.col(count) > 0).select(key, F.col(count).cast("long").alias("_n"))
-    cum = global_running_sum(positive, "_n", key, name="_hi")
+    positive = materialize(counts.where(F.col(count) > 0).select(key, F.col(count).cast("long").alias("_n")))
+    cum = global_running_sum(positive, "_n", key, name="_hi", stored=True)
     total = positive.agg(F.sum("_n").alias("_total"))
     cum = cum.crossJoin(F.broadcast(total)).withColumn("_lo", F.col("_hi") - F.col("_n"))
     first = F.call_function("div", F.col("_lo") * buckets, F.col("_total"))

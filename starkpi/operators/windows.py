@@ -94,6 +94,14 @@ def value_buckets(values: DataFrame, col: str, buckets: int, relative_error: flo
     return bucket.cast("int")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint under the shared folder."""
+    from starkpi.workspace import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _default_buckets(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
@@ -113,6 +121,9 @@ def global_dense_rank(
     """
     buckets = _default_buckets(df) if buckets is None else buckets
     values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    # The distinct values feed both the quantile pass and the ranking: store them once
+    # (reliable checkpoint in the shared folder) instead of scanning the table twice.
+    values = materialize(values)
     bucketed = values.withColumn("_b", value_buckets(values, "_v", buckets))
     per_bucket = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -127,15 +138,23 @@ def global_dense_rank(
 
 
 def global_running_sum(
-    df: DataFrame, value: str, tiebreak: str, name: str = "running", buckets: int | None = None
+    df: DataFrame,
+    value: str,
+    tiebreak: str,
+    name: str = "running",
+    buckets: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Running total of ``value`` in order value descending, then ``tiebreak`` ascending.
 
     Rows are cut into buckets at quantiles of ``value`` (ties stay together), each bucket
     gets its running total in parallel, and the totals of all higher buckets, from a
     one-row-per-bucket table, are added. NULL values are not allowed in ``value``.
+    ``df`` is read twice (quantiles, then totals), so it is checkpointed first unless
+    the caller says it is ``stored`` already.
     """
     buckets = _default_buckets(df) if buckets is None else buckets
+    df = df if stored else materialize(df)
     bucketed = df.withColumn("_b", value_buckets(df, value, buckets))
     per_bucket = bucketed.groupBy("_b").agg(F.sum(value).alias("_s"))
     higher = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starkpi.functions.columns import month_factor, pct_change, ratio, utc_date
 from starkpi.operators.joins import bounded_broadcast, join_dims, list_prices, with_list_price
 from starkpi.operators.measures import base_measures, with_avg_order_value
-from starkpi.operators.windows import global_running_sum, sorted_by, top_k_per_group
+from starkpi.operators.windows import global_running_sum, materialize, sorted_by, top_k_per_group
 from starkpi.plans import sqltext as q
 from starkpi.plans.kpis import LIST_PRICES_SQL
 from starkpi.schema import REVENUE_SUM
@@ -262,7 +262,8 @@ def product_abc_class(star: Star) -> DataFrame:
         .agg(F.sum("revenue").alias("total_revenue"))
         .where(F.col("total_revenue") > 0)
     )
-    running = global_running_sum(per_product, "total_revenue", "product_id", name="_running")
+    per_product = materialize(per_product)
+    running = global_running_sum(per_product, "total_revenue", "product_id", name="_running", stored=True)
     total = per_product.agg(F.sum("total_revenue").alias("_total"))
     out = running.crossJoin(F.broadcast(total))
     before = F.col("_running") - F.col("total_revenue")
