@@ -31,12 +31,12 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, name: str = "share"
     """Values of ``col`` carrying at least ``min_share`` of all rows, with their share.
 
     Counts are partial-aggregated per task, so the hot value never sits in one task; the
-    total comes from a one-row aggregate joined by broadcast.
+    total is a scalar subquery.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    share = F.col("_n").cast("double") / F.col("_total").cast("double")
-    return counts.crossJoin(F.broadcast(total)).select(col, share.alias(name)).where(F.col(name) >= min_share)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    share = F.col("_n").cast("double") / total.cast("double")
+    return counts.select(col, share.alias(name)).where(F.col(name) >= min_share)
 
 
 def bernoulli_sample(

@@ -130,9 +130,9 @@ REDRAW_SCALE = 1.25
 
 def normalize_weights(df: DataFrame, weight: str, name: str = "weight") -> DataFrame:
     """Scale a weight column so that it sums to one (NULL weights count as zero)."""
-    total = df.agg(F.sum(weight).alias("_total"))
-    w = F.coalesce(F.col(weight), F.lit(0)).cast("double") / F.col("_total").cast("double")
-    return df.crossJoin(F.broadcast(total)).withColumn(name, w).drop("_total")
+    total = df.agg(F.sum(weight)).scalar()
+    w = F.coalesce(F.col(weight), F.lit(0)).cast("double") / total.cast("double")
+    return df.withColumn(name, w)
 
 
 def pick_by_counts(
@@ -149,12 +149,12 @@ def pick_by_counts(
 
     positive = materialize(counts.where(F.col(count) > 0).select(key, F.col(count).cast("long").alias("_n")))
     cum = global_running_sum(positive, "_n", key, name="_hi", stored=True)
-    total = positive.agg(F.sum("_n").alias("_total"))
-    cum = cum.crossJoin(F.broadcast(total)).withColumn("_lo", F.col("_hi") - F.col("_n"))
+    total = positive.agg(F.sum("_n")).scalar()
+    cum = cum.withColumn("_total", total).withColumn("_lo", F.col("_hi") - F.col("_n"))
     first = F.call_function("div", F.col("_lo") * buckets, F.col("_total"))
     last = F.call_function("div", (F.col("_hi") - 1) * buckets, F.col("_total"))
     slices = cum.select(key, "_lo", "_hi", F.explode(F.sequence(first, last)).alias("_slice"))
-    drawn = lines.crossJoin(F.broadcast(total)).withColumn("_r", F.floor(u * F.col("_total")).cast("long"))
+    drawn = lines.withColumn("_total", total).withColumn("_r", F.floor(u * F.col("_total")).cast("long"))
     drawn = drawn.withColumn("_slice", F.call_function("div", F.col("_r") * buckets, F.col("_total")))
     matched = drawn.join(slices, "_slice").where((F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_hi")))
     return matched.drop("_slice", "_r", "_lo", "_hi", "_total")

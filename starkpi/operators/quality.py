@@ -102,13 +102,11 @@ def quality_report(star: Star) -> DataFrame:
             df.groupBy(key)
             .agg(F.count(F.lit(1)).alias("row_count"))
             .where(F.col(key).isNull() | (F.col("row_count") > 1))
-            .agg(F.sum("row_count").alias("primary_key"))
+            .agg(F.sum("row_count"))
+            .scalar()
         )
-        if table == "fact_sales":
-            fk = fk_counts.select(F.col("n").alias("foreign_key"))
-        else:
-            fk = df.sparkSession.range(1).select(F.lit(0).alias("foreign_key"))
-        row = cells.crossJoin(pk).crossJoin(fk)
+        fk = fk_counts.select("n").scalar() if table == "fact_sales" else F.lit(0)
+        row = cells.select(pk.alias("primary_key"), "not_null", fk.cast("long").alias("foreign_key"), "length")
         long = row.unpivot([], ["primary_key", "not_null", "foreign_key", "length"], "rule", "violations")
         frames.append(
             long.select(

@@ -201,8 +201,7 @@ def products_without_sales(star: Star, days: int = 90) -> DataFrame:
     The window ends on the calendar's last day, both ends included. last_sale_date is the
     product's latest dated sale (necessarily before the window), NULL if it never sold.
     """
-    last_day = star.dim_date.agg(F.max("full_date").alias("_end"))
-    window_start = last_day.select(F.date_sub("_end", days - 1).alias("_start"))
+    window_start = star.dim_date.agg(F.date_sub(F.max("full_date"), days - 1)).scalar()
     sold = join_dims(
         star.fact_sales.select("product_id", "date_key").where(F.col("product_id").isNotNull()),
         star,
@@ -210,8 +209,8 @@ def products_without_sales(star: Star, days: int = 90) -> DataFrame:
         date=["full_date"],
     ).groupBy("product_id").agg(F.max("full_date").alias("last_sale_date"))
     products = star.dim_product.select("product_id").distinct()
-    out = products.join(sold, "product_id", "left").crossJoin(F.broadcast(window_start))
-    return out.where(F.col("last_sale_date").isNull() | (F.col("last_sale_date") < F.col("_start"))).select(
+    out = products.join(sold, "product_id", "left")
+    return out.where(F.col("last_sale_date").isNull() | (F.col("last_sale_date") < window_start)).select(
         "product_id", "last_sale_date"
     )
 
@@ -264,8 +263,8 @@ def product_abc_class(star: Star) -> DataFrame:
     )
     per_product = materialize(per_product)
     running = global_running_sum(per_product, "total_revenue", "product_id", name="_running", stored=True)
-    total = per_product.agg(F.sum("total_revenue").alias("_total"))
-    out = running.crossJoin(F.broadcast(total))
+    total = per_product.agg(F.sum("total_revenue")).scalar()
+    out = running.withColumn("_total", total)
     before = F.col("_running") - F.col("total_revenue")
     cls = F.lit("C")
     for label, limit in reversed(ABC_LIMITS):

@@ -196,8 +196,8 @@ def run_summary(model: DataFrame, quarterly: DataFrame | None = None) -> DataFra
     """One row: model rows, their total revenue and the third-quarter dip."""
     quarterly = quarterly_performance(model) if quarterly is None else quarterly
     totals = model.agg(F.count(F.lit(1)).alias("total_rows"), F.sum("revenue").alias("total_revenue"))
-    dip = quarter_dip(quarterly).select("dip_pct")
-    return totals.crossJoin(dip).select("total_rows", "total_revenue", "dip_pct")
+    dip = quarter_dip(quarterly).select("dip_pct").scalar()
+    return totals.select("total_rows", "total_revenue", dip.alias("dip_pct"))
 
 
 RUN_SUMMARY_SQL = f"""

@@ -79,10 +79,10 @@ def warehouse_load(spark: SparkSession, star: Star, root: str, database: str = "
     frames = []
     for table in TABLES:
         read = star.table(table).agg(F.count(F.lit(1)).alias("rows_read"))
-        ok = spark.table(f"{database}.{table}").agg(F.count(F.lit(1)).alias("rows_loaded"))
-        bad = spark.table(f"{database}.{table}_rejects").agg(F.count(F.lit(1)).alias("rows_rejected"))
+        ok = spark.table(f"{database}.{table}").agg(F.count(F.lit(1))).scalar()
+        bad = spark.table(f"{database}.{table}_rejects").agg(F.count(F.lit(1))).scalar()
         frames.append(
-            read.crossJoin(ok).crossJoin(bad).select(
+            read.select("rows_read", ok.alias("rows_loaded"), bad.alias("rows_rejected")).select(
                 F.lit(table).alias("table_name"),
                 "rows_read",
                 (F.col("rows_loaded") + F.col("rows_rejected")).alias("distinct_rows"),

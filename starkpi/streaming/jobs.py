@@ -42,7 +42,7 @@ def _complete_to_table(df: DataFrame, table: str, checkpoint: str):
 def stream_monthly_kpis(spark: SparkSession, source: str, dates: DataFrame, root: str, **stream_opts) -> DataFrame:
     """Monthly revenue, exact distinct orders and units, kept current as lines stream in."""
     root = root.rstrip("/")
-    days = F.broadcast(dates.select("date_key", "year", "month_num"))
+    days = dates.select("date_key", "year", "month_num")
     lines = sales_stream(spark, source, **stream_opts).join(days, "date_key")
     sums = lines.groupBy("year", "month_num").agg(
         F.sum("revenue").alias("total_revenue"), F.sum("quantity").cast("long").alias("total_units")
@@ -78,7 +78,7 @@ def stream_daily_revenue_cutoff(
     cannot change the result; late lines are counted, never dropped.
     """
     root = root.rstrip("/")
-    days = F.broadcast(dates.select("date_key", "full_date"))
+    days = dates.select("date_key", "full_date")
     lines = sales_stream(spark, source, **stream_opts).join(days, "date_key")
     accepted = F.col("loaded_at") < utc_midnight(F.date_add("full_date", days_allowed + 1))
     daily = lines.groupBy("full_date").agg(
@@ -165,7 +165,7 @@ def validation_reasons(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     missing = []
     for col, dim in FOREIGN_KEYS.items():
         keys = dims[dim].select(col).where(F.col(col).isNotNull()).distinct().withColumn(f"_has_{col}", F.lit(True))
-        out = out.join(F.broadcast(keys), col, "left")
+        out = out.join(keys, col, "left")
         missing.append(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull())
     not_null = F.lit(False)
     for c in cols:
