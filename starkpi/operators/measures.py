@@ -93,41 +93,67 @@ def monthly_revenue_by_start(lines: DataFrame, star: Star) -> DataFrame:
     return lines.join(days, "date_key").groupBy("month_start").agg(F.sum("revenue").alias("revenue"))
 
 
-def shift_period(monthly: DataFrame, months: int, value: str, name: str) -> DataFrame:
-    """Re-key a (month_start, value) table ``months`` calendar months later.
+def shift_period(monthly: DataFrame, months: int, value: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Re-key a (by..., month_start, value) table ``months`` calendar months later.
 
     Joining the result to the calendar on month_start pairs each month with the value of
     the month ``months`` earlier, whether or not the months between had sales.
     """
-    return monthly.select(F.add_months("month_start", months).alias("month_start"), F.col(value).alias(name))
+    return monthly.select(*by, F.add_months("month_start", months).alias("month_start"), F.col(value).alias(name))
 
 
-def calendar_period_measures(star: Star, slicers: Slicers | None = None) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` treating NULL as equal to NULL (a NULL group is a group)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for c in keys:
+        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in keys])
+
+
+def calendar_period_measures(star: Star, slicers: Slicers | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Monthly revenue with previous-month and previous-quarter revenue and growth.
 
     The quarter slicer selects calendar months; the other slicers select lines. A month's
     previous month (and quarter) is looked up on the calendar, even outside the quarter
     selection, so April sliced to Q2 still compares with March. Growth is a fraction:
     (coalesce(revenue, 0) - previous) / previous, NULL when previous is NULL or zero.
-    A month is listed when any of its five values is not NULL.
+    ``by`` adds non-calendar groupings (category, region_name, customer_segment, ...):
+    each group is compared with its own earlier months. A (group, month) row is listed
+    when any of its five values is not NULL; candidates come from the months with sales
+    shifted forward, so no calendar-by-group product is ever built.
     """
+    by = list(by)
+    bad = [c for c in by if c not in GROUPABLE or c in DATE_BY]
+    if bad:
+        raise ValueError(f"calendar measures group by month already; cannot also group by {bad}")
     chosen = normalize(slicers)
     lines = apply_slicers(star, chosen, skip=("quarter_label",))
-    monthly = monthly_revenue_by_start(lines.select("date_key", "revenue"), star)
+    product = [c for c in by if c in PRODUCT_BY] or None
+    region = [c for c in by if c in REGION_BY] or None
+    lines = join_dims(lines, star, "left", product=product, region=region, distinct=True)
+    lines = join_dims(lines.select("date_key", "revenue", *by), star, "inner", date=["month_start"])
+    monthly = lines.groupBy(*by, "month_start").agg(F.sum("revenue").alias("revenue"))
     months = star.dim_date
     if "quarter_label" in chosen:
         months = months.where(F.col("quarter_label").isin(*chosen["quarter_label"]))
     months = months.select("year", "month_num", "month_start").distinct()
-    cur = monthly.select("month_start", F.col("revenue").alias("total_revenue"))
-    prev_m = shift_period(monthly, 1, "revenue", "previous_month_revenue")
-    prev_q = shift_period(monthly, 3, "revenue", "previous_quarter_revenue")
-    out = (
-        months.join(cur, "month_start", "left")
-        .join(prev_m, "month_start", "left")
-        .join(prev_q, "month_start", "left")
+    candidates = (
+        monthly.select(*by, "month_start")
+        .unionByName(monthly.select(*by, F.add_months("month_start", 1).alias("month_start")))
+        .unionByName(monthly.select(*by, F.add_months("month_start", 3).alias("month_start")))
+        .distinct()
+        .join(months, "month_start")
     )
+    keys = [*by, "month_start"]
+    cur = monthly.select(*by, "month_start", F.col("revenue").alias("total_revenue"))
+    prev_m = shift_period(monthly, 1, "revenue", "previous_month_revenue", by)
+    prev_q = shift_period(monthly, 3, "revenue", "previous_quarter_revenue", by)
+    out = _null_safe_join(_null_safe_join(_null_safe_join(candidates, cur, keys), prev_m, keys), prev_q, keys)
     cur_or_zero = F.coalesce(F.col("total_revenue"), F.lit(0))
     out = out.select(
+        *by,
         "year",
         "month_num",
         "total_revenue",
@@ -143,4 +169,4 @@ def calendar_period_measures(star: Star, slicers: Slicers | None = None) -> Data
         | F.col("previous_month_revenue").isNotNull()
         | F.col("previous_quarter_revenue").isNotNull()
     )
-    return out.where(keep).transform(sorted_by("year", "month_num"))
+    return out.where(keep).transform(sorted_by(*by, "year", "month_num"))

@@ -70,3 +70,18 @@ def test_star_queries(request, which, name, build, sql):
 def test_refresh_has_all_six_visuals(star):
     visuals = {r.visual for r in dashboard.refresh(star, dashboard.SAVED_VIEW).select("visual").distinct().collect()}
     assert visuals == {"kpi_cards", "monthly_trend", "category_revenue", "region_revenue", "top_products", "quarter_comparison"}
+
+
+def test_calendar_measures_by_group_match_per_group_runs(star):
+    """Grouped calendar measures equal the ungrouped ones computed for each group alone."""
+    from pyspark.sql import functions as F
+
+    from starkpi.operators.measures import calendar_period_measures
+
+    grouped = calendar_period_measures(star, {"quarter_label": ["Q2", "Q3"]}, by=["sales_channel"])
+    for channel in ("Online", "Marketplace"):
+        alone = calendar_period_measures(star, {"quarter_label": ["Q2", "Q3"], "sales_channel": [channel]})
+        part = grouped.where(F.col("sales_channel") == channel).drop("sales_channel")
+        assert_same_rows(rows_of_spark(part), rows_of_spark(alone))
+    nulls = grouped.where(F.col("sales_channel").isNull()).count()
+    assert nulls > 0
