@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkpi.functions.columns import month_factor, pct_change, ratio, utc_date
-from starkpi.operators.joins import bounded_broadcast, join_dims, list_prices, with_list_price
+from starkpi.operators.joins import bounded_broadcast, join_dims, with_list_price
 from starkpi.operators.measures import base_measures, with_avg_order_value
 from starkpi.operators.windows import global_running_sum, materialize, sorted_by, top_k_per_group
 from starkpi.plans import sqltext as q

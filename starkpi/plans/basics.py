@@ -19,14 +19,14 @@ from starkpi.functions.columns import (
     pct_change,
     quarter_num,
     ratio,
+    uniform,
     year_month,
 )
 from starkpi.functions.dates import date_dimension
 from starkpi.operators.generate import SEGMENTS, normalize_weights, pick_by_counts, pick_uniform, redraw_within_month
 from starkpi.operators.joins import join_dims, with_list_price
 from starkpi.operators.measures import calendar_period_measures, evaluate, monthly_revenue_by_start, shift_period
-from starkpi.operators.windows import sorted_by, top_k, with_dense_rank, with_previous
-from starkpi.functions.columns import uniform
+from starkpi.operators.windows import top_k, with_dense_rank, with_previous
 from starkpi.plans import kpis
 from starkpi.plans import sqltext as q
 from starkpi.schema import SCHEMAS, TABLES

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starkpi.functions.columns import pct_change, quarter_num, round_ratio, year_month
+from starkpi.functions.columns import quarter_num, round_ratio, year_month
 from starkpi.operators.joins import join_dims
 from starkpi.operators.measures import base_measures
 from starkpi.operators.windows import sorted_by, top_k, with_dense_rank, with_previous

@@ -6,7 +6,6 @@ import itertools
 import math
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from starkpi.operators.graph import connected_components
 from starkpi.plans import baskets
