@@ -570,18 +570,22 @@ _MONTH = ["year", "month_num"]
 
 
 def measure_total_revenue(star: Star) -> DataFrame:
+    """Total revenue per calendar month, a measure evaluated at month grain."""
     return evaluate(star, _MONTH, measures=["total_revenue"])
 
 
 def measure_total_orders(star: Star) -> DataFrame:
+    """Distinct orders per calendar month, a measure evaluated at month grain."""
     return evaluate(star, _MONTH, measures=["total_orders"])
 
 
 def measure_total_units(star: Star) -> DataFrame:
+    """Units sold per calendar month, a measure evaluated at month grain."""
     return evaluate(star, _MONTH, measures=["total_units"])
 
 
 def measure_avg_order_value(star: Star) -> DataFrame:
+    """Average order value (revenue over distinct orders) per calendar month."""
     return evaluate(star, _MONTH, measures=["avg_order_value"])
 
 
@@ -590,18 +594,22 @@ def _calendar(star: Star, col: str) -> DataFrame:
 
 
 def measure_previous_month(star: Star) -> DataFrame:
+    """Revenue of the previous calendar month, for each month that has a value."""
     return _calendar(star, "previous_month_revenue")
 
 
 def measure_mom_growth(star: Star) -> DataFrame:
+    """Month-over-month growth as a fraction against the previous calendar month."""
     return _calendar(star, "mom_growth")
 
 
 def measure_previous_quarter(star: Star) -> DataFrame:
+    """Revenue of the calendar month three months earlier, for each month."""
     return _calendar(star, "previous_quarter_revenue")
 
 
 def measure_qoq_growth(star: Star) -> DataFrame:
+    """Growth as a fraction against the calendar month three months earlier."""
     return _calendar(star, "qoq_growth")
 
 
