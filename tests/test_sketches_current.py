@@ -82,6 +82,21 @@ def test_sample_keeps_each_copy_independently(spark):
     assert 800 < kept < 1200
 
 
+def test_sample_spreads_a_hot_row_over_chunks(spark):
+    # Made-up rows: one line stored 25,000 times (more than one expansion chunk) plus 100 singles.
+    from pyspark.sql import functions as F2
+
+    hot = spark.range(25_000).select(F2.lit(0).alias("k"), F2.lit("hot").alias("v"))
+    singles = spark.range(1, 101).select(F2.col("id").alias("k"), F2.lit("one").alias("v"))
+    df = hot.unionByName(singles)
+    sample = bernoulli_sample(df, ["k"], 0.2, 11)
+    n_hot = sample.where("k = 0").count()
+    assert abs(n_hot - 5000) < 4 * math.sqrt(25_000 * 0.2 * 0.8)
+    assert sample.where("k = 0 AND v <> 'hot'").count() == 0
+    again = bernoulli_sample(df.repartition(7), ["k"], 0.2, 11)
+    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
+
+
 def test_dedupe_latest_matches_brute_force(star, duck):
     assert_same_rows(rows_of_spark(current.fact_dedupe_latest(star)), rows_of_duck(duck, LATEST_SQL))
 
