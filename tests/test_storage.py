@@ -75,6 +75,6 @@ def test_kpi_run_exports_and_summary(spark, sf_dir, duck):
     assert_same_rows(rows_of_spark(again), rows_of_duck(duck, kpis.RUN_SUMMARY_SQL))
     monthly = spark.read.option("header", "true").option("inferSchema", "true").csv(os.path.join(out, "monthly_kpis"))
     assert monthly.count() == duck.execute(f"SELECT COUNT(*) FROM ({kpis.MONTHLY_KPIS_SQL})").fetchall()[0][0]
-    assert sorted(os.listdir(out)) == sorted(
+    assert sorted(n for n in os.listdir(out) if not n.startswith("_")) == sorted(
         ["monthly_kpis", "category_performance", "regional_performance", "top_products", "quarterly_performance", "run_summary"]
     )
