@@ -114,7 +114,12 @@ def stream_upsert_latest(spark: SparkSession, source: str, root: str, **stream_o
     table = VersionedTable(spark, f"{root}/current", FACT_SALES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id + 1, batch)
+        # The batch is read twice (its buckets, then the merge): keep it for the call.
+        batch = batch.persist()
+        try:
+            table.apply(batch_id + 1, batch)
+        finally:
+            batch.unpersist()
 
     query = (
         sales_stream(spark, source, **stream_opts)
