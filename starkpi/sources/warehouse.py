@@ -91,3 +91,35 @@ def warehouse_load(spark: SparkSession, star: Star, root: str, database: str = "
             )
         )
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _warehouse_sql() -> str:
+    """Reference SQL (DuckDB) for the load counts, built from the declared schema."""
+    ctes = []
+    selects = []
+    for table in LOAD_ORDER:
+        cols = declared_columns(table)
+        key = PRIMARY_KEYS[table]
+        nulls = " OR ".join(f"{c} IS NULL" for c in cols)
+        longs = " OR ".join(f"length({c}) > {n}" for c, n in MAX_LENGTHS[table].items())
+        refs = ""
+        if table == "fact_sales":
+            refs = " OR " + " OR ".join(
+                f"({c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ok_{d} x WHERE x.{c} = d_{table}.{c}))"
+                for c, d in FOREIGN_KEYS.items()
+            )
+        ctes.append(f"d_{table} AS (SELECT DISTINCT {', '.join(cols)} FROM {table})")
+        ctes.append(f"dup_{table} AS (SELECT {key} FROM d_{table} GROUP BY {key} HAVING COUNT(*) > 1)")
+        ctes.append(
+            f"ok_{table} AS (SELECT * FROM d_{table} WHERE NOT ({nulls} OR COALESCE({longs}, FALSE) "
+            f"OR {key} IN (SELECT {key} FROM dup_{table} WHERE {key} IS NOT NULL){refs}))"
+        )
+        selects.append(
+            f"SELECT '{table}' AS table_name, (SELECT COUNT(*) FROM {table}) AS rows_read, "
+            f"(SELECT COUNT(*) FROM d_{table}) AS distinct_rows, (SELECT COUNT(*) FROM ok_{table}) AS rows_loaded, "
+            f"(SELECT COUNT(*) FROM d_{table}) - (SELECT COUNT(*) FROM ok_{table}) AS rows_rejected"
+        )
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(selects)
+
+
+WAREHOUSE_LOAD_SQL = _warehouse_sql()

@@ -52,8 +52,12 @@ def test_fact_layout_round_trip_and_clustering(spark, star):
 
 
 def test_warehouse_load_counts(spark, odd_star, odd_duck):
+    from starkpi.sources.warehouse import WAREHOUSE_LOAD_SQL
+
     root = tempfile.mkdtemp(prefix="wh-")
-    out = {r.table_name: r for r in warehouse_load(spark, odd_star, root, "wh_test").collect()}
+    result = warehouse_load(spark, odd_star, root, "wh_test")
+    assert_same_rows(rows_of_spark(result), rows_of_duck(odd_duck, WAREHOUSE_LOAD_SQL))
+    out = {r.table_name: r for r in result.collect()}
     assert set(out) == set(TABLES)
     for name, r in out.items():
         n = odd_duck.execute(f"SELECT COUNT(*) FROM {name}").fetchall()[0][0]
