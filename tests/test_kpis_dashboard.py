@@ -85,3 +85,21 @@ def test_calendar_measures_by_group_match_per_group_runs(star):
         assert_same_rows(rows_of_spark(part), rows_of_spark(alone))
     nulls = grouped.where(F.col("sales_channel").isNull()).count()
     assert nulls > 0
+
+
+def test_refresh_parts_equal_the_single_visuals(star):
+    from pyspark.sql import functions as F
+
+    view = dashboard.SAVED_VIEW
+    out = dashboard.refresh(star, view)
+
+    def part(name, cols):
+        return rows_of_spark(out.where(F.col("visual") == name).select(*cols))
+
+    assert_same_rows(part("category_revenue", ["label", "total_revenue"]), rows_of_spark(dashboard.category_revenue(star, view)))
+    assert_same_rows(part("region_revenue", ["label", "total_revenue"]), rows_of_spark(dashboard.region_revenue(star, view)))
+    assert_same_rows(part("quarter_comparison", ["label", "total_revenue"]), rows_of_spark(dashboard.quarter_comparison(star, view)))
+    assert_same_rows(part("monthly_trend", ["label", "total_revenue"]), rows_of_spark(dashboard.monthly_trend(star, view)))
+    cards = dashboard.kpi_cards(star, view)
+    assert_same_rows(part("kpi_cards", ["total_revenue", "total_orders", "total_units", "avg_order_value"]), rows_of_spark(cards))
+    assert len(part("top_products", ["label"])) == dashboard.product_table(star, view).count()
