@@ -139,13 +139,17 @@ def calendar_period_measures(star: Star, slicers: Slicers | None = None, by: Seq
     if "quarter_label" in chosen:
         months = months.where(F.col("quarter_label").isin(*chosen["quarter_label"]))
     months = months.select("year", "month_num", "month_start").distinct()
-    candidates = (
-        monthly.select(*by, "month_start")
-        .unionByName(monthly.select(*by, F.add_months("month_start", 1).alias("month_start")))
-        .unionByName(monthly.select(*by, F.add_months("month_start", 3).alias("month_start")))
-        .distinct()
-        .join(months, "month_start")
-    )
+    if by:
+        candidates = (
+            monthly.select(*by, "month_start")
+            .unionByName(monthly.select(*by, F.add_months("month_start", 1).alias("month_start")))
+            .unionByName(monthly.select(*by, F.add_months("month_start", 3).alias("month_start")))
+            .distinct()
+            .join(months, "month_start")
+        )
+    else:
+        # Without groups the candidates are simply the selected calendar months.
+        candidates = months
     keys = [*by, "month_start"]
     cur = monthly.select(*by, "month_start", F.col("revenue").alias("total_revenue"))
     prev_m = shift_period(monthly, 1, "revenue", "previous_month_revenue", by)
