@@ -4,6 +4,9 @@ Rows are range-partitioned and sorted by date_key, so each file covers a narrow
 range and a date filter reads few files and row groups. Parquet keeps min/max statistics
 per row group for every column and a bloom filter on the equality-lookup columns, so a
 lookup by order_id, product_id or region_id skips row groups that cannot hold the value.
+Parquet writes the bloom filter only for column chunks that are not fully dictionary
+encoded; small chunks keep their dictionary, which the reader's dictionary filter uses
+for the same exact skipping (at 363,000 rows per file the order_id bloom filter appears).
 """
 
 from __future__ import annotations
