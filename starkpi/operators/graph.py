@@ -32,6 +32,7 @@ def connected_components(
         else:
             updated = updated.persist()
         changed = updated.join(labels.withColumnRenamed("_label", "_old"), "_id").where(F.col("_label") < F.col("_old")).limit(1).count()
+        labels.unpersist()
         labels = updated
         if changed == 0:
             break
