@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkpi.llm import fingerprint, packing, pii, quality_model, quality_rules, secret_scan, spans, url_filter
+from starkpi.llm import fingerprint, near_duplicates, packing, piece_encoding, pii, quality_model, quality_rules, repeats, secret_scan, spans, url_filter
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +95,36 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document lies after packing into windows of 2,048 tokens."""
     packed = packing.pack(read_table(spark, folder, "documents"), *byte_vocabulary())
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to; the first of each group is kept."""
+    found = near_duplicates.find_near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier passages of 100 bytes, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.cut_repeats(docs).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
+
+
+def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with merge dropout and decoded again: sizes, digests, and whether they agree."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(docs, path), path)
+    return decoded.select(
+        "doc_id",
+        "variant",
+        (F.length("pieces") / 4).cast("long").alias("n_pieces"),
+        F.crc32("pieces").alias("pieces_crc32"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == F.col("text")).alias("lossless"),
+    )
