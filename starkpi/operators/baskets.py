@@ -1,9 +1,8 @@
 """Market-basket mining over orders.
 
-A basket is the set of distinct products of one order. Frequent itemsets come from
-Spark ML's parallel FP-growth, which partitions the conditional pattern bases by item
-group instead of enumerating every item pair of every basket. Pair statistics and the
-co-purchase graph are read off the mined itemsets.
+A basket is the set of distinct products of one order. Frequent itemsets of every size come from
+Spark ML's parallel FP-growth; pair statistics are counted directly, since mining larger sets only to
+read off the pairs would grow exponentially with the size of an order.
 """
 
 from __future__ import annotations
@@ -65,26 +64,30 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.001) -> DataFrame:
 
 
 def pair_affinity(fact: DataFrame, min_orders: int = 20) -> DataFrame:
-    """Product pairs together in at least ``min_orders`` baskets, with confidence and lift."""
-    b = baskets(fact).persist()
-    try:
-        n = b.count()
-        sets = materialize(mine_itemsets(b, min_orders, n))
-    finally:
-        b.unpersist()
-    singles = sets.where(F.col("item_count") == 1).select(F.col("items")[0].alias("_item"), F.col("support").alias("_orders"))
-    pairs = sets.where(F.col("item_count") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("support").alias("pair_orders")
-    )
-    a = singles.select(F.col("_item").alias("product_a"), F.col("_orders").alias("orders_a"))
-    bb = singles.select(F.col("_item").alias("product_b"), F.col("_orders").alias("orders_b"))
-    out = pairs.join(a, "product_a").join(bb, "product_b")
-    pair = F.col("pair_orders").cast("double")
-    return out.select(
-        "product_a",
-        "product_b",
-        "pair_orders",
-        (pair / F.col("orders_a").cast("double")).alias("confidence_ab"),
-        (pair / F.col("orders_b").cast("double")).alias("confidence_ba"),
-        (pair * F.lit(float(n)) / (F.col("orders_a").cast("double") * F.col("orders_b").cast("double"))).alias("lift"),
+    """Product pairs together in at least ``min_orders`` baskets, with confidence and lift.
+
+    Products in fewer baskets cannot form such a pair and are dropped first. The pairs of each order
+    are then counted by joining its products with each other; adaptive execution splits wide orders.
+    """
+    items = materialize(basket_items(fact).toDF("order_id", "item"))
+    n = items.agg(F.count_distinct("order_id").cast("double")).scalar()
+    frequent = items.groupBy("item").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+    kept = items.join(frequent, "item")
+    a = kept.select("order_id", F.col("item").alias("product_a"), F.col("orders").alias("orders_a"))
+    b = kept.select("order_id", F.col("item").alias("product_b"), F.col("orders").alias("orders_b"))
+    pair, orders_a, orders_b = (F.col(c).cast("double") for c in ("pair_orders", "orders_a", "orders_b"))
+    return (
+        a.join(b, "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b", "orders_a", "orders_b")
+        .agg(F.count("*").alias("pair_orders"))
+        .where(F.col("pair_orders") >= min_orders)
+        .select(
+            "product_a",
+            "product_b",
+            "pair_orders",
+            (pair / orders_a).alias("confidence_ab"),
+            (pair / orders_b).alias("confidence_ba"),
+            (pair * n / (orders_a * orders_b)).alias("lift"),
+        )
     )

@@ -1,9 +1,9 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation: every node starts with its own id as label and repeatedly takes
-the smallest label among itself and its neighbours, until no label changes. Each round
-is one join and one aggregation; lineage is cut with a reliable checkpoint every few
-rounds so long chains do not grow the plan.
+Edges are rewired until every component is a star around its smallest node. One round links each
+node's larger neighbours to the smallest node next to it, then each node's smaller neighbours to the
+smallest of them. Distances shrink by a factor in every round, so a chain of n nodes needs about
+log(n) rounds; each round ends with a reliable checkpoint, which keeps the plan short.
 """
 
 from __future__ import annotations
@@ -14,31 +14,35 @@ from pyspark.sql import functions as F
 from starkpi.workspace import shared_root
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "id", max_rounds: int = 200, checkpoint_every: int = 4
-) -> DataFrame:
-    """node, component_id (smallest node id in the component), component_size."""
-    spark = nodes.sparkSession
-    shared_root(spark)
-    links = edges.select(F.col("src").alias("_a"), F.col("dst").alias("_b"))
-    links = links.unionByName(links.select(F.col("_b").alias("_a"), F.col("_a").alias("_b"))).distinct()
-    links = links.checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("_id"), F.col(node).alias("_label")).distinct().checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offers = links.join(labels, links["_a"] == labels["_id"]).select(F.col("_b").alias("_id"), "_label")
-        updated = labels.unionByName(offers).groupBy("_id").agg(F.min("_label").alias("_label"))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist()
-        changed = updated.join(labels.withColumnRenamed("_label", "_old"), "_id").where(F.col("_label") < F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
+def _relink(edges: DataFrame, larger: bool) -> DataFrame:
+    """Link neighbours of each node ``a`` to the smallest node among ``a`` and its neighbours ``b``."""
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    near = edges.where("b > a") if larger else edges
+    moved = near.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return (moved if larger else moved.unionByName(least.withColumnRenamed("m", "b"))).where("a <> b").distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """id, component_id (smallest id reachable) for every node that has an edge ``src``-``dst``."""
+    shared_root(edges.sparkSession)
+    ends = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    links, before = ends.where("a <> b").distinct().checkpoint(), None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "_label").select(
-        F.col("_id").alias(node), F.col("_label").alias("component_id"), "component_size"
+        before = now
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links = _relink(_relink(both, True), False).checkpoint()
+    roots = links.select(F.col("b").alias("a"), "b").distinct()
+    return links.unionByName(roots).select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
+    """node, component_id (smallest node id in the component), component_size."""
+    ids = nodes.select(F.col(node).alias("id")).distinct()
+    labels = ids.join(component_labels(edges), "id", "left").select(
+        "id", F.coalesce("component_id", "id").alias("component_id")
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select(F.col("id").alias(node), "component_id", "component_size")

@@ -6,7 +6,7 @@ import itertools
 import math
 from collections import Counter, defaultdict
 
-
+from starkpi.operators.baskets import pair_affinity
 from starkpi.operators.graph import connected_components
 from starkpi.plans import baskets
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -93,3 +93,18 @@ def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (2, 1)], "src long, dst long")
     got = {r.id: (r.component_id, r.component_size) for r in connected_components(nodes, edges).collect()}
     assert got == {1: (1, 5), 2: (1, 5), 3: (1, 5), 4: (1, 5), 5: (1, 5), 9: (9, 1)}
+
+
+def test_components_of_a_long_chain(spark):
+    # Made-up graph: one chain of 1,000 nodes.
+    nodes = spark.range(1, 1001)
+    edges = spark.range(1, 1000).selectExpr("id AS src", "id + 1 AS dst")
+    got = connected_components(nodes, edges).select("component_id", "component_size").distinct().collect()
+    assert [tuple(r) for r in got] == [(1, 1000)]
+
+
+def test_pairs_of_wide_orders(spark):
+    # Made-up orders: twenty equal ones of 25 products, whose itemsets of every size number 2**25.
+    fact = spark.range(20 * 25).selectExpr("CAST(id % 20 AS STRING) AS order_id", "id DIV 20 AS product_id")
+    rows = pair_affinity(fact, 20).collect()
+    assert len(rows) == 300 and {r.pair_orders for r in rows} == {20}
