@@ -3,15 +3,15 @@
 Edges are rewired until every component is a star around its smallest node. One round links each
 node's larger neighbours to the smallest node next to it, then each node's smaller neighbours to the
 smallest of them. Distances shrink by a factor in every round, so a chain of n nodes needs about
-log(n) rounds; each round ends with a reliable checkpoint, which keeps the plan short.
+log(n) rounds. Each round is stored in the shared folder, which keeps the plan short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starkpi.workspace import shared_root
+from starkpi.workspace import run_dir
 
 
 def _relink(edges: DataFrame, larger: bool) -> DataFrame:
@@ -24,16 +24,21 @@ def _relink(edges: DataFrame, larger: bool) -> DataFrame:
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """id, component_id (smallest id reachable) for every node that has an edge ``src``-``dst``."""
-    shared_root(edges.sparkSession)
+    spark, root = edges.sparkSession, run_dir(edges.sparkSession, "components")
+
+    def stored(links: DataFrame, number: int) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        total = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("total")
+        links.observe(seen, F.count(F.lit(1)).alias("n"), total).write.parquet(f"{root}/{number}")
+        return spark.read.parquet(f"{root}/{number}"), seen.get
+
     ends = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
-    links, before = ends.where("a <> b").distinct().checkpoint(), None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
+    links, now = stored(ends.where("a <> b").distinct(), 0)
+    before, number = None, 0
+    while now != before:
+        before, number = now, number + 1
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = _relink(_relink(both, True), False).checkpoint()
+        links, now = stored(_relink(_relink(both, True), False), number)
     roots = links.select(F.col("b").alias("a"), "b").distinct()
     return links.unionByName(roots).select(F.col("a").alias("id"), F.col("b").alias("component_id"))
 
