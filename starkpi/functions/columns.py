@@ -117,9 +117,9 @@ def format_money(c: ColumnOrName, currency: str = "$") -> Column:
 def uniform(seed: int, stream: str, key: ColumnOrName) -> Column:
     """A repeatable uniform number in [0, 1) drawn from a row key.
 
-    The first 32 bits of md5('seed:stream:key') over 2^32: the same key always gives the
+    The first 53 bits of md5('seed:stream:key') over 2^53: the same key always gives the
     same number, whatever the partitioning, and each named stream is independent.
     """
     text = F.concat_ws(":", F.lit(str(seed)), F.lit(stream), _col(key).cast("string"))
-    bits = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double")
-    return bits / F.lit(float(2**32))
+    bits = F.shiftright(F.conv(F.substring(F.md5(text), 1, 14), 16, 10).cast("long"), 3)
+    return bits.cast("double") / F.lit(float(2**53))

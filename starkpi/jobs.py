@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, basics, baskets, current, dashboard, generation, kpis, labels, models, quality, reports, sketches
+from starkpi.plans import analysis, basics, baskets, current, dashboard, generation, kpis, labels, models, quality, reports, scorecards, sketches
 from starkpi.star import load_star
 from starkpi.streaming import jobs as streams
 from starkpi.sources import csv as csv_io
@@ -269,6 +269,21 @@ def daily_revenue(spark: SparkSession, star_dir: str) -> DataFrame:
     return analysis.daily_revenue(load_star(spark, star_dir))
 
 
+def margin_by_category(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Gross margin per quarter and category."""
+    return scorecards.margin_by_category(load_star(spark, star_dir))
+
+
+def region_manager_scorecard(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Revenue, orders and growth of every region and quarter, with its manager."""
+    return scorecards.region_manager_scorecard(load_star(spark, star_dir))
+
+
+def basket_size_trend(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Mean distinct products and units per order, by month and channel."""
+    return scorecards.basket_size_trend(load_star(spark, star_dir))
+
+
 def weekday_revenue(spark: SparkSession, star_dir: str) -> DataFrame:
     """Revenue and lines per ISO weekday, with the average revenue per calendar day."""
     return analysis.weekday_revenue(load_star(spark, star_dir))

@@ -83,15 +83,30 @@ def value_buckets(values: DataFrame, col: str, buckets: int, relative_error: flo
     value of a higher bucket is larger than every value of a lower one. Only the
     ``buckets - 1`` cut points reach the driver.
     """
-    cuts: list = []
+    cuts: list[float] = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         as_double = values.select(F.col(col).cast("double").alias("_q")).where(F.col("_q").isNotNull())
         cuts = sorted(set(as_double.approxQuantile("_q", probs, relative_error)))
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(F.col(col).cast("double") > F.lit(cut), 1).otherwise(0)
-    return bucket.cast("int")
+    return passed_cuts(F.col(col).cast("double"), cuts)
+
+
+def passed_cuts(value: Column, cuts: Sequence[float]) -> Column:
+    """How many of the sorted ``cuts`` are smaller than ``value``; 0 for NULL.
+
+    The cuts stand in one array. The first step skips whole runs of about the square root of their
+    number, the second looks inside one run, so the expression stays small however many there are.
+    """
+    step = max(1, round(len(cuts) ** 0.5))
+
+    def listed(numbers: Sequence[float]) -> Column:
+        return F.expr(f"CAST(ARRAY({', '.join(f'{float(n)!r}D' for n in numbers)}) AS ARRAY<DOUBLE>)")
+
+    def passed(numbers: Column) -> Column:
+        return F.size(F.filter(numbers, lambda cut: cut < value))
+
+    skipped = passed(listed(cuts[step - 1 :: step])) * step
+    return (skipped + passed(F.slice(listed(cuts), skipped + 1, F.lit(step)))).cast("int")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -590,7 +590,7 @@ def measure_avg_order_value(star: Star) -> DataFrame:
 
 
 def _calendar(star: Star, col: str) -> DataFrame:
-    return calendar_period_measures(star).select("year", "month_num", col)
+    return calendar_period_measures(star).select("year", "month_num", col).where(F.col(col).isNotNull())
 
 
 def measure_previous_month(star: Star) -> DataFrame:
@@ -622,7 +622,7 @@ def _measure_sql(col: str) -> str:
 def _calendar_sql(col: str) -> str:
     from starkpi.plans.dashboard import CALENDAR_PERIOD_MEASURES_SQL
 
-    return f"SELECT year, month_num, {col} FROM ({CALENDAR_PERIOD_MEASURES_SQL}) m"
+    return f"SELECT year, month_num, {col} FROM ({CALENDAR_PERIOD_MEASURES_SQL}) m WHERE {col} IS NOT NULL"
 
 
 MEASURE_TOTAL_REVENUE_SQL = _measure_sql("total_revenue")

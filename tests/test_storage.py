@@ -42,13 +42,23 @@ def test_csv_round_trip_keeps_awkward_text(spark):
 
 def test_fact_layout_round_trip_and_clustering(spark, star):
     path = os.path.join(tempfile.mkdtemp(prefix="layout-"), "fact")
-    write_fact_layout(star.fact_sales, path, files=4)
+    write_fact_layout(star.fact_sales, path)
     back = read_fact_layout(spark, path)
     _same_table(star.fact_sales, back)
-    spans = back.groupBy(F.input_file_name().alias("f")).agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi")).orderBy("lo").collect()
-    assert len(spans) >= 2
-    for a, b in zip(spans, spans[1:]):
-        assert a.hi is None or b.lo is None or a.hi <= b.lo
+    edges = [f(c).alias(f"{c}_{n}") for c in ("date_key", "region_id", "product_id") for n, f in (("lo", F.min), ("hi", F.max))]
+    files = back.groupBy(F.input_file_name().alias("file")).agg(*edges).collect()
+    assert len(files) >= 16
+    for column, value, share in (("date_key", 20230615, 0.25), ("region_id", 7, 0.75), ("product_id", 150, 0.75)):
+        hit = [f for f in files if f[f"{column}_lo"] <= value <= f[f"{column}_hi"]]
+        assert 0 < len(hit) <= share * len(files)
+
+
+def test_inferred_csv_keeps_quotes_and_commas(spark):
+    # Made-up text with both.
+    df = spark.createDataFrame([(1, 'a "b", c')], "id int, note string")
+    folder = tempfile.mkdtemp(prefix="csv-quotes-")
+    csv_io.write_table(df, folder)
+    assert [tuple(r) for r in csv_io.read_csv(spark, folder).collect()] == [(1, 'a "b", c')]
 
 
 def test_warehouse_load_counts(spark, odd_star, odd_duck):
