@@ -34,7 +34,7 @@ from starkpi.workspace import run_dir
 LENGTH = 100
 ANCHOR = 24
 CROWDED = 2000  # different segments of one anchor beyond which its windows are compared row by row
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 
 
 def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
