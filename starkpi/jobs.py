@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, basics, baskets, current, dashboard, generation, kpis, labels, models, quality, reports, scorecards, sketches
+from starkpi.plans import analysis, basics, baskets, current, dashboard, generation, kpis, labels, models, periods, quality, reports, scorecards, sketches
 from starkpi.star import load_star
 from starkpi.streaming import jobs as streams
 from starkpi.sources import csv as csv_io
@@ -284,6 +284,21 @@ def basket_size_trend(spark: SparkSession, star_dir: str) -> DataFrame:
     return scorecards.basket_size_trend(load_star(spark, star_dir))
 
 
+def measures_by_grain(spark: SparkSession, star_dir: str) -> DataFrame:
+    """All eight measures per month, quarter, year and over the whole calendar."""
+    return periods.measures_by_grain(load_star(spark, star_dir))
+
+
+def month_close_restatement(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Revenue per month at its close, and what late lines and corrections changed since."""
+    return periods.month_close_restatement(load_star(spark, star_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Quarterly revenue change per region, split into volume, price and product mix."""
+    return periods.revenue_change_drivers(load_star(spark, star_dir))
+
+
 def weekday_revenue(spark: SparkSession, star_dir: str) -> DataFrame:
     """Revenue and lines per ISO weekday, with the average revenue per calendar day."""
     return analysis.weekday_revenue(load_star(spark, star_dir))

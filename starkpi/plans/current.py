@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,18 +56,41 @@ def batches_by_cutoffs(fact: DataFrame, cutoffs: Sequence) -> list[DataFrame]:
     return out
 
 
+def _coverage(lines: DataFrame) -> dict:
+    """How many lines there are, an order-free digest of them, and their latest load time."""
+    found = lines.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)")).alias("digest"),
+        F.max(F.unix_micros("loaded_at")).alias("through"),
+    ).collect()[0]
+    return {"rows": found["rows"], "digest": int(found["digest"] or 0), "through": found["through"]}
+
+
 def incremental_merge(
     spark: SparkSession, star: Star, root: str, cutoffs: Sequence | None = None
 ) -> DataFrame:
     """Upsert the fact batch after batch into a current-state table under ``root``.
 
-    Batch i becomes version i of the table; committed versions are skipped, so a rerun,
-    whole or after a stop part-way, resumes where it stopped and changes nothing else.
+    Every commit stores up to which load time the fact is merged, with a digest of those lines.
+    A later run, whole or after a stop part-way, merges only lines loaded after that time, in
+    batches split at ``cutoffs``. If the lines merged before have changed since, or older ones
+    were added, the state is replaced by that of the whole fact in one commit.
     """
-    fact = star.fact_sales
-    cutoffs = load_time_cutoffs(fact) if cutoffs is None else list(cutoffs)
-    tag = hashlib.sha1(repr([str(c) for c in cutoffs]).encode()).hexdigest()[:12]
-    table = VersionedTable(spark, f"{root.rstrip('/')}/cutoffs={tag}", FACT_SALES)
-    for version, batch in enumerate(batches_by_cutoffs(fact, cutoffs), start=1):
-        table.apply(version, batch)
+    fact = star.fact_sales.where("loaded_at IS NOT NULL")
+    table = VersionedTable(spark, f"{root.rstrip('/')}/state", FACT_SALES)
+    version = table.committed_version() or 0
+    note = table.note()
+    done = json.loads(note) if note else {"rows": 0, "digest": 0, "through": None}
+    if done["rows"]:
+        merged_until = F.timestamp_micros(F.lit(done["through"]))
+        if _coverage(fact.where(F.col("loaded_at") <= merged_until)) != done:
+            table.apply(version + 1, fact, note=json.dumps(_coverage(fact)), replace=True)
+            return table.read()
+        fact = fact.where(F.col("loaded_at") > merged_until)
+    for batch in batches_by_cutoffs(fact, load_time_cutoffs(fact) if cutoffs is None else cutoffs):
+        new = _coverage(batch)
+        if new["rows"]:
+            version += 1
+            done = {"rows": done["rows"] + new["rows"], "digest": done["digest"] + new["digest"], "through": new["through"]}
+            table.apply(version, batch, note=json.dumps(done))
     return table.read()

@@ -20,6 +20,7 @@ from starkpi.operators.current_state import VersionedTable
 from starkpi.operators.quality import FOREIGN_KEYS
 from starkpi.schema import FACT_SALES, MAX_LENGTHS, REVENUE_SUM, declared_columns
 from starkpi.streaming.source import run_available, sales_stream
+from starkpi.workspace import read_if_written
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -44,28 +45,17 @@ def stream_monthly_kpis(spark: SparkSession, source: str, dates: DataFrame, root
     root = root.rstrip("/")
     days = dates.select("date_key", "year", "month_num")
     lines = sales_stream(spark, source, **stream_opts).join(days, "date_key")
-    sums = lines.groupBy("year", "month_num").agg(
-        F.sum("revenue").alias("total_revenue"), F.sum("quantity").cast("long").alias("total_units")
-    )
-    orders = (
-        lines.where(F.col("order_id").isNotNull())
-        .dropDuplicates(["year", "month_num", "order_id"])
-        .groupBy("year", "month_num")
-        .agg(F.count(F.lit(1)).alias("total_orders"))
-    )
-    q1 = _complete_to_table(sums, f"{root}/sums", f"{root}/_checkpoints/sums")
-    q2 = _complete_to_table(orders, f"{root}/orders", f"{root}/_checkpoints/orders")
-    run_available(q1)
-    run_available(q2)
-    s = spark.read.parquet(f"{root}/sums")
-    o = spark.read.parquet(f"{root}/orders")
-    return s.join(o, ["year", "month_num"], "left").select(
-        "year",
-        "month_num",
-        F.col("total_revenue").cast(REVENUE_SUM).alias("total_revenue"),
-        F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
-        "total_units",
+    # Orders are counted from a second branch of the same stream, so both go into one table per batch.
+    month = ["year", "month_num"]
+    orders = lines.where(F.col("order_id").isNotNull()).dropDuplicates([*month, "order_id"])
+    sums = lines.select(*month, "revenue", "quantity").unionByName(orders.select(*month, "order_id"), allowMissingColumns=True)
+    kpis = sums.groupBy(*month).agg(
+        F.sum("revenue").cast(REVENUE_SUM).alias("total_revenue"),
+        F.count("order_id").alias("total_orders"),
+        F.sum("quantity").cast("long").alias("total_units"),
     )
+    run_available(_complete_to_table(kpis, f"{root}/monthly", f"{root}/_checkpoints/monthly"))
+    return spark.read.parquet(f"{root}/monthly")
 
 
 def stream_daily_revenue_cutoff(
@@ -232,10 +222,8 @@ def _with(schema: T.StructType, *extra: tuple[str, str]) -> T.StructType:
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table, or an empty one of ``schema`` when nothing was ever written."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    table = read_if_written(lambda: spark.read.parquet(path))
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 def clean_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Temporary roots made for local sessions without a configured folder, per application.
@@ -73,3 +75,13 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job."""
     return "/".join([shared_root(spark), "starkpi", LAYOUT, slug(job), uuid.uuid4().hex])
+
+
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if nothing was written there yet; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from starkpi.operators.approx import bernoulli_sample
+from starkpi.operators.current_state import VersionedTable, latest
 from starkpi.plans import current, sketches
+from starkpi.schema import FACT_SALES
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 LATEST_SQL = """
@@ -110,6 +113,35 @@ def test_incremental_merge_equals_dedupe_and_reruns_cleanly(spark, star, duck):
     assert_same_rows(rows_of_spark(again), rows_of_duck(duck, LATEST_SQL))
 
 
+def test_incremental_merge_takes_new_and_changed_lines(spark, star):
+    folder = tempfile.mkdtemp(prefix="merge-new-")
+    fact = star.fact_sales.where("sales_id < 3000")
+    late = current.load_time_cutoffs(fact)[-1]
+    early = fact.where(F.col("loaded_at") < F.lit(late))
+    merge = lambda lines: current.incremental_merge(spark, replace(star, fact_sales=lines), folder)
+    same = lambda got, lines: assert_same_rows(rows_of_spark(got), rows_of_spark(latest(lines)))
+    state = VersionedTable(spark, f"{folder}/state", FACT_SALES)
+    same(merge(early), early)
+    versions = state.committed_version()
+    same(merge(early), early)
+    assert state.committed_version() == versions
+    same(merge(fact), fact)
+    doubled = fact.withColumn("revenue", (F.col("revenue") * 2).cast("decimal(12,2)"))
+    same(merge(doubled), doubled)
+
+
+def test_stop_between_data_and_commit(spark, star):
+    # A stop is imitated by writing a version's data without its commit record.
+    folder = tempfile.mkdtemp(prefix="merge-stop-")
+    table = VersionedTable(spark, folder, FACT_SALES, bucket_width=500)
+    first, second = star.fact_sales.where("sales_id < 1000"), star.fact_sales.where("sales_id BETWEEN 800 AND 1500")
+    table.apply(1, first)
+    second.withColumn("_bucket", F.lit(1)).write.partitionBy("_bucket").parquet(f"{folder}/data/v=2")
+    assert_same_rows(rows_of_spark(table.read()), rows_of_spark(latest(first)))
+    table.apply(2, second)
+    assert_same_rows(rows_of_spark(table.read()), rows_of_spark(latest(star.fact_sales.where("sales_id <= 1500"))))
+
+
 def test_incremental_merge_on_odd_rows(spark, odd_star, odd_duck):
     root = tempfile.mkdtemp(prefix="merge-odd-")
     out = current.incremental_merge(spark, odd_star, root)
@@ -117,9 +149,6 @@ def test_incremental_merge_on_odd_rows(spark, odd_star, odd_duck):
 
 
 def test_bucketed_state_rewrites_only_touched_buckets(spark, star, duck):
-    from starkpi.operators.current_state import VersionedTable
-    from starkpi.schema import FACT_SALES
-
     root = tempfile.mkdtemp(prefix="buckets-")
     table = VersionedTable(spark, root, FACT_SALES, bucket_width=5000)
     fact = star.fact_sales
