@@ -61,21 +61,27 @@ def orphans(star: Star) -> DataFrame:
 
 
 def length_violations(star: Star) -> DataFrame:
-    """One row per stored row and column whose text is longer than declared (characters)."""
+    """One row per stored row and column whose text is longer than declared (characters).
+
+    Each table is read once; its over-long cells become rows.
+    """
     frames = []
     for table, limits in MAX_LENGTHS.items():
-        df = star.table(table)
-        key = PRIMARY_KEYS[table]
-        for col, n in limits.items():
-            frames.append(
-                df.where(F.length(col) > n).select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    F.col(key).cast("string").alias("key_value"),
-                    F.length(col).cast("int").alias("actual_length"),
-                    F.lit(n).alias("max_length"),
-                )
+        cells = F.array(
+            *(
+                F.struct(F.lit(col).alias("column_name"), F.length(col).cast("int").alias("actual_length"), F.lit(n).alias("max_length"))
+                for col, n in limits.items()
             )
+        )
+        frames.append(
+            star.table(table)
+            .select(
+                F.lit(table).alias("table_name"),
+                F.col(PRIMARY_KEYS[table]).cast("string").alias("key_value"),
+                F.inline(F.filter(cells, lambda cell: cell["actual_length"] > cell["max_length"])),
+            )
+            .select("table_name", "column_name", "key_value", "actual_length", "max_length")
+        )
     return _union(frames)
 
 
