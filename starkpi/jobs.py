@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, basics, baskets, cube, current, dashboard, generation, kpis, labels, models, periods, quality, reports, scorecards, sketches
+from starkpi.plans import analysis, basics, baskets, cross_check, cube, current, dashboard, generation, kpis, labels, models, periods, quality, reports, scorecards, sketches
 from starkpi.star import load_star
 from starkpi.streaming import jobs as streams
 from starkpi.sources import csv as csv_io
@@ -299,6 +299,11 @@ def revenue_change_drivers(spark: SparkSession, star_dir: str) -> DataFrame:
     return periods.revenue_change_drivers(load_star(spark, star_dir))
 
 
+def kpi_cross_check(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Figures on which a report and its exported KPI table disagree."""
+    return cross_check.kpi_cross_check(load_star(spark, star_dir))
+
+
 def slicer_cube(spark: SparkSession, star_dir: str) -> DataFrame:
     """The four base measures for every combination of the dashboard's slicers, as a stored table."""
     return cube.write_slicer_cube(load_star(spark, star_dir), job_dir(spark, "slicer_cube", star_dir))
