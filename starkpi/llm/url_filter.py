@@ -2,14 +2,17 @@
 
 Addresses are split into host and path. The longest listed rule that fits decides. The others are
 judged by the template their path follows: per host, path segments that vary become wildcards
-(identifiers by their form, other slots when the host shows many different values there), and each
-template gets the share of unwanted pages among its labelled ones, smoothed towards the host's and
-the whole table's share. Sibling branches whose shares do not differ by more than chance are judged
-together. A template is blocked when its smoothed share reaches ``purity``.
-
-Labels come from words in host names and from pages that a listed rule allows; a rule that blocks
-part of a host says nothing about the rest of it, so its pages teach nothing. All counts are grouped
-sums with a partial sum before each shuffle, so one host with a third of the pages stays cheap.
+(identifiers by their form, other slots when the host shows many different values there). Each
+template gets the share of unwanted pages among its own, smoothed towards the branches above it, its
+host and the whole table. A template whose share differs from its branch's by no more than chance is
+judged by the branch. A template is blocked when its share reaches ``purity``.
+
+A page counts as unwanted when a listed rule blocks it, or when its host or path holds an unwanted
+word and no listed rule allows it. So one host can have good and bad templates; a single word in a
+clean template blocks nothing, and a bad template takes its pages without such words along. A word in
+the host name speaks for the whole host, however few pages it has. Above the templates, each template
+counts once: a branch full of unwanted pages says little about the branches beside it. All counts are
+grouped sums with a partial sum before each shuffle, so one host with a third of the pages stays cheap.
 
 Defined results: an address that is NULL or lacks ``://`` has an empty host and path and is judged
 like any other host; an empty table gives an empty result; repeated rows give repeated results.
@@ -32,8 +35,9 @@ LISTED = [
     ("allow", "org/fr/"),
 ]
 
-# Parts of host names that mark unwanted pages.
-UNWANTED_HOST_WORDS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
+# Words that mark unwanted pages: anywhere in a host name, and as whole words in a path.
+UNWANTED_WORDS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
+UNWANTED_IN_PATH = rf"(?i)(?<![a-z])(?:{'|'.join(UNWANTED_WORDS)})(?![a-z])"
 
 DEPTH = 4  # path segments that a template tells apart; deeper ones share one wildcard
 IDENTIFIER = r"^(?=.*[0-9])[0-9a-f-]{8,}$|^[^A-Za-z]*[0-9][^A-Za-z]*(?:\.[a-z]{2,5})?$"
@@ -83,6 +87,42 @@ def _templates(pages: DataFrame, most_values: int) -> DataFrame:
     return pages.join(slots, "host", "left").withColumn("template", text).drop("segments", "deeper", "varying")
 
 
+def _template_shares(known: DataFrame, purity: float, weight: float) -> DataFrame:
+    """``host``, ``template`` and the smoothed ``unwanted_share`` of every template."""
+    leaves = known.groupBy("host", "template").agg(
+        F.count("*").alias("n"), F.sum("unwanted").alias("bad"), F.max("marked_host").alias("marked_host")
+    )
+    # Every branch above a template, from the host (level 0) down.
+    parts = F.split("template", "/", -1)
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    placed = leaves.select("*", F.posexplode(above).alias("level", "branch"))
+    mostly_bad = (F.col("bad") >= purity * F.col("n")).cast("long")
+    branches = placed.groupBy("host", "branch").agg(F.count("*").alias("below"), F.sum(mostly_bad).alias("bad_below"))
+
+    # The table's share stays below ``purity``, so that it alone never blocks a page.
+    prior = known.agg(F.coalesce(F.sum("unwanted") / (F.count("*") + weight), F.lit(0.0)) * purity).scalar()
+    smoothed = lambda bad, n, share: (bad + weight * share) / (n + weight)
+    branch_share = F.aggregate(
+        "levels",
+        F.when(F.col("marked_host"), 1.0).otherwise(F.col("prior")),
+        lambda share, x: smoothed(x["bad_below"], x["below"], share),
+    )
+    spread = F.sqrt(F.col("branch_share") * (1 - F.col("branch_share")) / F.col("n"))
+    by_chance = F.abs(F.col("bad") / F.col("n") - F.col("branch_share")) <= 2 * spread
+    return (
+        placed.join(branches, ["host", "branch"])
+        .groupBy("host", "template", "n", "bad", "marked_host")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "below", "bad_below"))).alias("levels"))
+        .withColumn("prior", prior)
+        .withColumn("branch_share", branch_share)
+        .withColumn(
+            "unwanted_share",
+            F.when(by_chance, F.col("branch_share")).otherwise(smoothed(F.col("bad"), F.col("n"), F.col("branch_share"))),
+        )
+        .select("host", "template", "unwanted_share")
+    )
+
+
 def judge_urls(
     pages: DataFrame,
     url: str = "url",
@@ -93,43 +133,21 @@ def judge_urls(
 ) -> DataFrame:
     """``pages`` with host, path, rule, template, the template's unwanted share, and the verdict.
 
-    ``weight`` is how many labelled pages the prior share counts for.
+    ``weight`` is how many pages, or templates further up, the share of the level above counts for.
     """
     rule, listed = fitting_rule(rules)
-    marked = reduce(lambda a, b: a | b, [F.col("host").contains(word) for word in UNWANTED_HOST_WORDS])
+    marked_host = reduce(lambda a, b: a | b, [F.col("host").contains(word) for word in UNWANTED_WORDS])
+    unwanted = F.when(F.col("listed").isNotNull(), F.col("listed") == "block").otherwise(
+        F.col("marked_host") | F.col("path").rlike(UNWANTED_IN_PATH)
+    )
     known = (
         _templates(split_url(pages, url), most_values)
-        .withColumns({"rule": rule, "listed": listed})
-        .withColumn("unwanted", F.when(marked, 1).when(F.col("listed") == "allow", 0))
-    )
-    # The tree, one level per step: template, its parent branch, the host, everything.
-    leaves = (
-        known.groupBy("host", "template")
-        .agg(F.count("unwanted").alias("n"), F.coalesce(F.sum("unwanted"), F.lit(0)).alias("bad"))
-        .withColumn("branch", F.regexp_replace("template", "[^/]+$", ""))
-    )
-    branches = leaves.groupBy("host", "branch").agg(F.sum("n").alias("branch_n"), F.sum("bad").alias("branch_bad"))
-    hosts = branches.groupBy("host").agg(F.sum("branch_n").alias("host_n"), F.sum("branch_bad").alias("host_bad"))
-    total = hosts.agg(F.sum("host_bad").alias("bad"), F.sum("host_n").alias("n"))
-    smoothed = lambda bad, n, prior: (F.col(bad) + weight * prior) / (F.col(n) + weight)
-    prior = total.select(F.coalesce(F.try_divide("bad", "n"), F.lit(0.0)) * 0.5).scalar()
-    tree = (
-        leaves.join(branches, ["host", "branch"])
-        .join(hosts, "host")
-        .withColumn("host_share", smoothed("host_bad", "host_n", prior))
-        .withColumn("branch_share", smoothed("branch_bad", "branch_n", F.col("host_share")))
-        .withColumn("own_share", smoothed("bad", "n", F.col("branch_share")))
-        .withColumn("spread", F.sqrt(F.col("branch_share") * (1 - F.col("branch_share")) / F.greatest("n", F.lit(1))))
-        .withColumn(
-            "unwanted_share",
-            F.when(F.abs(F.col("own_share") - F.col("branch_share")) <= 2 * F.col("spread"), F.col("branch_share"))
-            .otherwise(F.col("own_share")),
-        )
-        .select("host", "template", "unwanted_share")
+        .withColumns({"rule": rule, "listed": listed, "marked_host": marked_host})
+        .withColumn("unwanted", unwanted.cast("long"))
     )
     judged = F.when(F.col("unwanted_share") >= purity, "block").otherwise("allow")
     return (
-        known.join(tree, ["host", "template"], "left")
+        known.join(_template_shares(known, purity, weight), ["host", "template"], "left")
         .withColumn("verdict", F.coalesce("listed", judged))
-        .drop("listed", "unwanted")
+        .drop("listed", "marked_host", "unwanted")
     )
