@@ -132,17 +132,45 @@ def test_pieces(texts):
 
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     whole = [*(t or "" for t in texts), "日本 ▁ x", "  two  blanks ", "long" * 100]
+    keys = np.arange(len(whole), dtype=np.uint64)
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     plain = piece_encoding.PieceEncoder(path, 1, 0.0)
-    for text, ids in zip(whole, plain.encode(whole, [0] * len(whole)), strict=True):
+    for text, ids in zip(whole, plain.encode(whole, keys), strict=True):
         assert plain.decode(ids) == text
         if "▁" not in text:
             assert np.frombuffer(ids, "<i4").tolist() == library.encode(text)
-    runs = [piece_encoding.PieceEncoder(path, seed, 0.2).encode(whole, [0] * len(whole)) for seed in (1, 1, 2)]
+    runs = [piece_encoding.PieceEncoder(path, seed, 0.2).encode(whole, keys) for seed in (1, 1, 2)]
     assert runs[0] == runs[1] != runs[2]
     assert [plain.decode(ids) for ids in runs[2]] == whole
 
 
+@needs_tokenizers
+def test_frequent_words_are_cut_in_many_ways(spark):
+    import sentencepiece
+
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'information' AS text")
+    got = [r.pieces for r in piece_encoding.encode_pieces(docs, path).collect()]
+    assert len(set(got)) > 20
+    # The plain form stays as often as with the dropout of the library.
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    plain = piece_encoding.PieceEncoder(path, 1, 0.0)
+    form = np.array(library.encode("information"), "<i4").tobytes()
+    draws = [library.encode("information", enable_sampling=True, alpha=0.1, nbest_size=-1) for _ in range(3000)]
+    assert abs(got.count(form) - draws.count(library.encode("information"))) < 0.05 * 3000
+    # Places within one text differ as well, also those of long words.
+    encoder = piece_encoding.PieceEncoder(path, 1, 0.1)
+    for word in ("information", "information" * 5):
+        text = f"{word} " * 300
+        ids = encoder.encode([text], np.zeros(1, np.uint64))[0]
+        assert encoder.decode(ids) == text and len(ids) > len(plain.encode([text], np.zeros(1, np.uint64))[0])
+    # Words merged together and one by one skip the same merges.
+    names, first = np.arange(300, dtype=np.uint64), encoder._first([" information"])
+    gaps = np.column_stack([encoder._gaps(names, skipped) for skipped in range(20)])
+    together, _ = encoder._short(np.tile(first, (300, 1)), np.full(300, len(first)), gaps)
+    assert [row[row != -2].tolist() for row in together] == [encoder._long(first.tolist(), names[i : i + 1])[0] for i in range(300)]
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert near_duplicates.find_near_duplicates(none).count() == 0
