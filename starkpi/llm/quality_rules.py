@@ -20,8 +20,9 @@ from starkpi.llm.spans import bind
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 5
 
-# Frequent function words of English, Spanish, French and German, in lower case as running text
-# has them.
+# Frequent function words of English, Spanish, French and German. Words of a text are compared in lower
+# case and without the punctuation at their edges.
+PUNCTUATION = ".,;:!?\"'()[]{}…„“”‚‘’«»‹›¿¡-–—*_/"
 STOP_WORDS = (
     "the of and to in is that for it as was with be by on are this from "
     "de la el que en los se del las un por con una su para al es y "
@@ -99,7 +100,7 @@ def text_statistics(docs: DataFrame, text: str = "text", into: str = "stats") ->
             F.aggregate(words, F.lit(0).cast("long"), lambda n, word: n + F.length(word)).alias("word_chars"),
             F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
             _repeat_words(words).cast("long").alias("n_repeat_words"),
-            F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))).alias("n_stop_words"),
+            F.size(F.filter(words, lambda word: F.lower(F.btrim(word, F.lit(PUNCTUATION))).isin(STOP_WORDS))).alias("n_stop_words"),
             bind(
                 lines,
                 lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated")),
