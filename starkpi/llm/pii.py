@@ -32,7 +32,8 @@ NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 VALID_IP = rf"^{IP_PART}(?:\.{IP_PART}){{3}}$"
 
-# Words that name a kind when they stand within CONTEXT_CHARS characters before a match.
+# Words that name a kind when they stand within CONTEXT_CHARS characters before a match, or before the
+# list that it belongs to.
 CONTEXT_CHARS = 40
 CONTEXT = {
     "email": "mail|contact|write to",

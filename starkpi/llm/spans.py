@@ -13,6 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands between the members of a list: no words but "and" or "or".
+LIST_GAP = r"(?i)^[^\p{L}]{0,20}+(?:(?:and|or|und|oder|et|ou|y|o)(?!\p{L})[^\p{L}]{0,20}+)?$"
+
 SPAN_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
@@ -36,14 +39,16 @@ def find_spans(
     """Spans of the leftmost non-overlapping matches of ``pattern`` that get a score.
 
     ``score(hit, before)`` sees the matched string and the text between the previous match and
-    this one; matches for which it returns NULL are dropped. Texts without a match cost one scan.
+    this one; members of a list all see the text before its first one. Matches for which it returns
+    NULL are dropped. Texts without a match cost one scan.
     """
 
     def step(state: Column, pair: Column) -> Column:
         start = state["pos"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
+        before = F.when(pair["gap"].rlike(LIST_GAP), state["before"]).otherwise(pair["gap"])
         value = bind(
-            score(pair["hit"], pair["gap"]),
+            bind(before, lambda text: score(pair["hit"], text)),
             lambda s: F.when(s.isNull(), state["out"]).otherwise(
                 F.concat(
                     state["out"],
@@ -59,7 +64,7 @@ def find_spans(
                 )
             ),
         )
-        return F.when(pair["hit"].isNull(), state).otherwise(F.struct(end.alias("pos"), value.alias("out")))
+        return F.when(pair["hit"].isNull(), state).otherwise(F.struct(end.alias("pos"), before.alias("before"), value.alias("out")))
 
     pairs = F.zip_with(
         F.split(text, pattern, -1),
@@ -68,7 +73,7 @@ def find_spans(
     )
     found = F.aggregate(
         pairs,
-        F.struct(F.lit(0).alias("pos"), no_spans().alias("out")),
+        F.struct(F.lit(0).alias("pos"), F.lit("").alias("before"), no_spans().alias("out")),
         step,
         lambda state: state["out"],
     )
