@@ -39,7 +39,6 @@ LISTED = [
 UNWANTED_WORDS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
 UNWANTED_IN_PATH = rf"(?i)(?<![a-z])(?:{'|'.join(UNWANTED_WORDS)})(?![a-z])"
 
-DEPTH = 4  # path segments that a template tells apart; deeper ones share one wildcard
 IDENTIFIER = r"^(?=.*[0-9])[0-9a-f-]{8,}$|^[^A-Za-z]*[0-9][^A-Za-z]*(?:\.[a-z]{2,5})?$"
 
 
@@ -70,7 +69,7 @@ def _templates(pages: DataFrame, most_values: int) -> DataFrame:
     """
     segments = F.filter(F.split("path", "/", -1), lambda s: s != "")
     plain = F.transform(segments, lambda s: F.when(s.rlike(IDENTIFIER), F.lit("*")).otherwise(s))
-    pages = pages.withColumn("segments", F.slice(plain, 1, DEPTH)).withColumn("deeper", F.size(segments) > DEPTH)
+    pages = pages.withColumn("segments", plain)
     slots = (
         pages.select("host", F.posexplode("segments").alias("slot", "value"))
         .where("value <> '*'")
@@ -83,8 +82,8 @@ def _templates(pages: DataFrame, most_values: int) -> DataFrame:
     wild = F.transform(
         "segments", lambda s, i: F.when(F.array_contains(F.coalesce("varying", F.array().cast("array<int>")), i), "*").otherwise(s)
     )
-    text = F.concat(F.lit("/"), F.array_join(wild, "/"), F.when(F.col("deeper"), "/**").otherwise(""))
-    return pages.join(slots, "host", "left").withColumn("template", text).drop("segments", "deeper", "varying")
+    text = F.concat(F.lit("/"), F.array_join(wild, "/"))
+    return pages.join(slots, "host", "left").withColumn("template", text).drop("segments", "varying")
 
 
 def _template_shares(known: DataFrame, purity: float, weight: float) -> DataFrame:
