@@ -27,6 +27,24 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", most: int =
             start = end
 
 
+def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``key``, cut anew so that rows with equal keys are always in one batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        last = int(np.argmax(keys == keys[-1]))
+        if held and held[0].column(key)[0].as_py() != keys[-1]:
+            yield pa.concat_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield batch.slice(0, last)
+        held.append(batch.slice(last))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary array in one array, and where each row begins (n + 1 places).
 
@@ -41,6 +59,12 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All places of the stretches that begin at ``starts`` and are ``counts`` long."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(starts - before, counts) + np.arange(counts.sum())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each unsigned 64-bit integer."""
     x = values.astype(np.uint64, copy=True)

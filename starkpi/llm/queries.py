@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkpi.llm import fingerprint, near_duplicates, packing, piece_encoding, pii, quality_model, quality_rules, repeats, secret_scan, spans, url_filter
+from starkpi.llm import (
+    collocations,
+    fingerprint,
+    near_duplicates,
+    packing,
+    piece_encoding,
+    pii,
+    quality_model,
+    quality_rules,
+    repeats,
+    secret_scan,
+    set_join,
+    spans,
+    url_filter,
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -128,3 +142,13 @@ def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.col("decoded") == F.col("text")).alias("lossless"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs and triples of words that belong together most, per language."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word triples, and the links of each document."""
+    return set_join.join_similar(read_table(spark, folder, "documents"))
