@@ -3,7 +3,7 @@
 Phrases are found in two passes. The corpus is partitioned into a few shards, and each is mined
 completely at a support lowered in proportion: a phrase with ``least`` occurrences overall has
 ``least / SHARDS`` of them in one shard at least. Phrases frequent in some shard are marked in a bitmap
-of fixed size. The second pass counts all marked phrases exactly, over the whole corpus, as text; marks
+of fixed size; triples are mined after pairs, and only where both of their pairs are marked. The second pass counts all marked phrases exactly, over the whole corpus, as text; marks
 shared by chance only add phrases that the exact counts remove again.
 
 Results: a NULL language counts as ``und``, a NULL text as empty; phrases never cross punctuation or lines.
@@ -29,7 +29,7 @@ SHARDS = 4
 # Marks of frequent phrases: 16 MB. With more phrases than a tenth of this, take more.
 MARKS = 1 << 27
 _ROW_MARKS = 1 << 15  # marks in one row of ``bitmap_construct_agg``
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -64,14 +64,28 @@ def _phrases(piece: pa.RecordBatch):
     return texts, row, found
 
 
-def _mined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard = TaskContext.get().partitionId() % SHARDS
-    for piece in pieces(batches, most=PIECE_BYTES):
-        _, _, found = _phrases(piece)
-        phrase, n = np.unique(np.concatenate([value for value, _ in found[1:]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(n), shard, np.int32)), pa.array(phrase.view(np.int64)), pa.array(n.astype(np.int32))], ["shard", "phrase", "n"]
-        )
+def _marked(marks: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    place = phrases % np.uint64(MARKS)
+    return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _mined(marks: np.ndarray | None):
+    """Counts of the pairs of a shard or, given the marks of frequent pairs, of the triples made of them."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId() % SHARDS
+        for piece in pieces(batches, most=PIECE_BYTES):
+            texts, _, (_, (pair, begin), (triple, first)) = _phrases(piece)
+            if marks is not None:
+                frequent = np.zeros(len(texts), bool)
+                frequent[begin] = _marked(marks, pair)
+                pair = triple[frequent[first] & frequent[first + 1]]
+            phrase, n = np.unique(pair, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), shard, np.int32)), pa.array(phrase.view(np.int64)), pa.array(n.astype(np.int32))], ["shard", "phrase", "n"]
+            )
+
+    return run
 
 
 def _counted(marks: np.ndarray):
@@ -80,8 +94,7 @@ def _counted(marks: np.ndarray):
             texts, row, found = _phrases(piece)
             for size, (value, first) in enumerate(found, 1):
                 if size > 1:
-                    place = value % np.uint64(MARKS)
-                    marked = (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    marked = _marked(marks, value)
                     value, first = value[marked], first[marked]
                 _, one, n = np.unique(value, return_index=True, return_counts=True)
                 at = first[one]
@@ -94,9 +107,9 @@ def _counted(marks: np.ndarray):
     return run
 
 
-def _frequent_marks(docs: DataFrame, least: int) -> np.ndarray:
-    """Bitmap of the phrases that are locally frequent in some shard."""
-    mined = docs.mapInArrow(_mined, "shard int, phrase long, n int").repartition("phrase")
+def _frequent_marks(docs: DataFrame, least: int, pairs: np.ndarray | None = None) -> np.ndarray:
+    """Bitmap of the pairs, or of the triples made of marked ``pairs``, that are frequent in some shard."""
+    mined = docs.mapInArrow(_mined(pairs), "shard int, phrase long, n int").repartition("phrase")
     local = mined.groupBy("shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-least // SHARDS))
     # The hash as an unsigned number modulo a power of two is its last bits.
     place = F.col("phrase").bitwiseAND(F.lit(MARKS - 1))
@@ -111,7 +124,8 @@ def _frequent_marks(docs: DataFrame, least: int) -> np.ndarray:
 
 def count_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
     """lang, phrase, size, n for all words, and all phrases of two and three words with ``n >= least``."""
-    counts = docs.mapInArrow(_counted(_frequent_marks(docs, least)), "lang string, phrase string, size int, n long")
+    pairs = _frequent_marks(docs, least)
+    counts = docs.mapInArrow(_counted(pairs | _frequent_marks(docs, least, pairs)), "lang string, phrase string, size int, n long")
     return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("size") == 1) | (F.col("n") >= least))
 
 
