@@ -11,9 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starkpi.operators.joins import sales_model
-from starkpi.plans import analysis, basics, baskets, cross_check, cube, current, dashboard, generation, kpis, labels, models, periods, quality, reports, scorecards, sketches
+from starkpi.plans import (
+    analysis,
+    basics,
+    baskets,
+    choices,
+    cross_check,
+    cube,
+    current,
+    dashboard,
+    distinct_days,
+    generation,
+    kpis,
+    labels,
+    models,
+    periods,
+    quality,
+    repair,
+    reports,
+    scorecards,
+    sketches,
+    stock,
+    unusual_days,
+)
 from starkpi.star import load_star
 from starkpi.streaming import jobs as streams
+from starkpi.streaming import orders
 from starkpi.sources import csv as csv_io
 from starkpi.sources.layout import read_fact_layout, write_fact_layout
 from starkpi.sources.warehouse import warehouse_load as load_warehouse
@@ -504,7 +527,7 @@ def stream_dedupe_sales(spark: SparkSession, star_dir: str) -> DataFrame:
 
 
 def stream_upsert_latest(spark: SparkSession, star_dir: str) -> DataFrame:
-    """Maintain the current-state table: each micro-batch is merged as one table version."""
+    """Maintain the current-state table: each micro-batch is merged into it."""
     return streams.stream_upsert_latest(spark, _fact_source(star_dir), job_dir(spark, "stream_upsert_latest", star_dir))
 
 
@@ -800,3 +823,36 @@ def label_variants_report(spark: SparkSession, star_dir: str) -> DataFrame:
     """Per attribute and folded label: the most common spelling, the number of spellings, and the lines
     and revenue they carry together (NULL labels apart)."""
     return labels.label_variants_report(load_star(spark, star_dir))
+
+
+# --- planning, repair and stored summaries -----------------------------------------------
+
+
+def repaired_star(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Publish a clean star and return its lines with their product's category and list price."""
+    return repair.repaired_lines(load_star(spark, star_dir), job_dir(spark, "repaired_star", star_dir))
+
+
+def preseason_stock_plan(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Units that each product will sell in each region next quarter, with a backtest on the last one."""
+    return stock.preseason_stock_plan(load_star(spark, star_dir))
+
+
+def multi_choice_slicers(spark: SparkSession, star_dir: str) -> DataFrame:
+    """KPI cards for choices of several categories and quarters, from a stored summary of orders."""
+    return choices.category_quarter_choices(load_star(spark, star_dir), job_dir(spark, "order_places", star_dir))
+
+
+def distinct_counts_any_period(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Estimated distinct orders and products of every run of months, from stored daily summaries."""
+    return distinct_days.distinct_counts_any_period(load_star(spark, star_dir), job_dir(spark, "daily_sketches", star_dir))
+
+
+def unusual_sales_days(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Every region and day, judged by what the region sold on the days around it."""
+    return unusual_days.unusual_sales_days(load_star(spark, star_dir))
+
+
+def stream_closed_orders(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Orders of the sales stream, each emitted once no further line has arrived for a day."""
+    return orders.stream_closed_orders(spark, _fact_source(star_dir), job_dir(spark, "stream_closed_orders", star_dir))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkpi.operators.current_state import VersionedTable, latest
+from starkpi.operators.current_state import CurrentTable, latest
 from starkpi.schema import FACT_SALES
 from starkpi.star import Star
 
@@ -71,26 +71,24 @@ def incremental_merge(
 ) -> DataFrame:
     """Upsert the fact batch after batch into a current-state table under ``root``.
 
-    Every commit stores up to which load time the fact is merged, with a digest of those lines.
+    Every batch stores up to which load time the fact is merged, with a digest of those lines.
     A later run, whole or after a stop part-way, merges only lines loaded after that time, in
     batches split at ``cutoffs``. If the lines merged before have changed since, or older ones
-    were added, the state is replaced by that of the whole fact in one commit.
+    were added, the state is replaced by that of the whole fact in one batch.
     """
     fact = star.fact_sales.where("loaded_at IS NOT NULL")
-    table = VersionedTable(spark, f"{root.rstrip('/')}/state", FACT_SALES)
-    version = table.committed_version() or 0
-    note = table.note()
+    table = CurrentTable(spark, f"{root.rstrip('/')}/merged", FACT_SALES)
+    note = table.finish()
     done = json.loads(note) if note else {"rows": 0, "digest": 0, "through": None}
     if done["rows"]:
         merged_until = F.timestamp_micros(F.lit(done["through"]))
         if _coverage(fact.where(F.col("loaded_at") <= merged_until)) != done:
-            table.apply(version + 1, fact, note=json.dumps(_coverage(fact)), replace=True)
+            table.merge(fact, note=json.dumps(_coverage(fact)), replace=True)
             return table.read()
         fact = fact.where(F.col("loaded_at") > merged_until)
     for batch in batches_by_cutoffs(fact, load_time_cutoffs(fact) if cutoffs is None else cutoffs):
         new = _coverage(batch)
         if new["rows"]:
-            version += 1
             done = {"rows": done["rows"] + new["rows"], "digest": done["digest"] + new["digest"], "through": new["through"]}
-            table.apply(version, batch, note=json.dumps(done))
+            table.merge(batch, note=json.dumps(done))
     return table.read()

@@ -232,9 +232,9 @@ t AS (SELECT region_id, q, CAST(SUM(r) AS DOUBLE) AS r, SUM(u) AS u FROM s GROUP
 x AS (SELECT a.region_id, a.q, SUM(a.r - a.u * CAST(b.r AS DOUBLE) / b.u) AS price
       FROM s a JOIN s b ON a.region_id = b.region_id AND a.p = b.p AND b.q = a.q - 1 WHERE a.u > 0 AND b.u > 0 GROUP BY 1, 2)
 SELECT a.region_id, CAST(a.q // 4 AS INT) AS year, 'Q' || (a.q % 4 + 1) AS quarter_label,
-       CAST(a.r - b.r AS DECIMAL(22,2)) AS revenue_change, ROUND(b.r * (a.u / b.u - 1), 2) AS volume_effect,
-       ROUND(COALESCE(x.price, 0), 2) AS price_effect,
-       ROUND(a.r - b.r - b.r * (a.u / b.u - 1) - COALESCE(x.price, 0), 2) AS mix_effect
+       CAST(a.r - b.r AS DECIMAL(22,2)) AS revenue_change, b.r * (a.u / b.u - 1) AS volume_effect,
+       COALESCE(x.price, 0) AS price_effect,
+       a.r - b.r - b.r * (a.u / b.u - 1) - COALESCE(x.price, 0) AS mix_effect
 FROM t a JOIN t b ON a.region_id = b.region_id AND b.q = a.q - 1 LEFT JOIN x ON x.region_id = a.region_id AND x.q = a.q
 WHERE a.u > 0 AND b.u > 0
 """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starkpi.functions.columns import utc_midnight
-from starkpi.operators.current_state import VersionedTable
+from starkpi.operators.current_state import CurrentTable
 from starkpi.operators.quality import FOREIGN_KEYS
 from starkpi.schema import FACT_SALES, MAX_LENGTHS, REVENUE_SUM, declared_columns
 from starkpi.streaming.source import run_available, sales_stream
@@ -99,15 +99,15 @@ def stream_dedupe_sales(spark: SparkSession, source: str, root: str, **stream_op
 
 
 def stream_upsert_latest(spark: SparkSession, source: str, root: str, **stream_opts) -> DataFrame:
-    """Maintain the current-state table: each micro-batch is merged as one table version."""
+    """Maintain the current-state table by merging each micro-batch; a replayed one changes nothing."""
     root = root.rstrip("/")
-    table = VersionedTable(spark, f"{root}/current", FACT_SALES)
+    table = CurrentTable(spark, f"{root}/merged", FACT_SALES)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (its buckets, then the merge): keep it for the call.
+        # The batch is read twice (its key ranges, then the merge): keep it for the call.
         batch = batch.persist()
         try:
-            table.apply(batch_id + 1, batch)
+            table.merge(batch)
         finally:
             batch.unpersist()
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from starkpi.operators.approx import bernoulli_sample
-from starkpi.operators.current_state import VersionedTable, latest
+from starkpi.operators.current_state import CurrentTable, latest
 from starkpi.plans import current, sketches
 from starkpi.schema import FACT_SALES
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -120,26 +122,41 @@ def test_incremental_merge_takes_new_and_changed_lines(spark, star):
     early = fact.where(F.col("loaded_at") < F.lit(late))
     merge = lambda lines: current.incremental_merge(spark, replace(star, fact_sales=lines), folder)
     same = lambda got, lines: assert_same_rows(rows_of_spark(got), rows_of_spark(latest(lines)))
-    state = VersionedTable(spark, f"{folder}/state", FACT_SALES)
+    files = lambda: sorted(spark.read.parquet(f"{folder}/merged/table").inputFiles())
     same(merge(early), early)
-    versions = state.committed_version()
+    before = files()
     same(merge(early), early)
-    assert state.committed_version() == versions
+    assert files() == before
     same(merge(fact), fact)
     doubled = fact.withColumn("revenue", (F.col("revenue") * 2).cast("decimal(12,2)"))
     same(merge(doubled), doubled)
 
 
-def test_stop_between_data_and_commit(spark, star):
-    # A stop is imitated by writing a version's data without its commit record.
-    folder = tempfile.mkdtemp(prefix="merge-stop-")
-    table = VersionedTable(spark, folder, FACT_SALES, bucket_width=500)
+@pytest.mark.parametrize("stopped", ["before publishing", "while publishing", "before its mark"])
+def test_merge_goes_on_after_a_stop(spark, star, monkeypatch, tmp_path, stopped):
+    table = CurrentTable(spark, str(tmp_path), FACT_SALES, width=500)
     first, second = star.fact_sales.where("sales_id < 1000"), star.fact_sales.where("sales_id BETWEEN 800 AND 1500")
-    table.apply(1, first)
-    second.withColumn("_bucket", F.lit(1)).write.partitionBy("_bucket").parquet(f"{folder}/data/v=2")
-    assert_same_rows(rows_of_spark(table.read()), rows_of_spark(latest(first)))
-    table.apply(2, second)
-    assert_same_rows(rows_of_spark(table.read()), rows_of_spark(latest(star.fact_sales.where("sales_id <= 1500"))))
+    table.merge(first)
+    publish = CurrentTable._publish
+
+    def stop(self, mark):
+        if stopped == "while publishing":
+            # A stop is imitated by a range whose old files are gone and whose new ones are missing.
+            os.rename(tmp_path / "table" / "key_range=1", tmp_path / "moved")
+        if stopped == "before its mark":
+            publish(self, mark)
+            os.rename(tmp_path / "mark", tmp_path / "lost_mark")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(CurrentTable, "_publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        table.merge(second)
+    monkeypatch.setattr(CurrentTable, "_publish", publish)
+    expected = rows_of_spark(latest(star.fact_sales.where("sales_id <= 1500")))
+    again = CurrentTable(spark, str(tmp_path), FACT_SALES, width=500)
+    assert_same_rows(rows_of_spark(again.read()), expected)
+    again.merge(second)
+    assert_same_rows(rows_of_spark(again.read()), expected)
 
 
 def test_incremental_merge_on_odd_rows(spark, odd_star, odd_duck):
@@ -148,13 +165,12 @@ def test_incremental_merge_on_odd_rows(spark, odd_star, odd_duck):
     assert_same_rows(rows_of_spark(out), rows_of_duck(odd_duck, LATEST_SQL))
 
 
-def test_bucketed_state_rewrites_only_touched_buckets(spark, star, duck):
-    root = tempfile.mkdtemp(prefix="buckets-")
-    table = VersionedTable(spark, root, FACT_SALES, bucket_width=5000)
+def test_merge_rewrites_only_touched_ranges(spark, star, duck, tmp_path):
+    table = CurrentTable(spark, str(tmp_path), FACT_SALES, width=5000)
     fact = star.fact_sales
-    table.apply(1, fact.where(F.col("sales_id") < 20000))
-    table.apply(2, fact.where(F.col("sales_id") >= 20000))
-    table.apply(2, fact.where(F.col("sales_id") >= 20000))  # a rerun of a committed batch changes nothing
-    manifest = {r.bucket: r.data_version for r in table.manifest(table.committed_version()).collect()}
-    assert manifest[0] == 1 and max(manifest.values()) == 2
+    table.merge(fact.where(F.col("sales_id") < 20000))
+    before = set(os.listdir(tmp_path / "table" / "key_range=0"))
+    table.merge(fact.where(F.col("sales_id") >= 20000))
+    table.merge(fact.where(F.col("sales_id") >= 20000))  # merging a batch again changes nothing
+    assert set(os.listdir(tmp_path / "table" / "key_range=0")) == before
     assert_same_rows(rows_of_spark(table.read()), rows_of_duck(duck, LATEST_SQL))
