@@ -22,13 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.llm.batches import flat, mix, pieces, prefix_hashes, spread, stretch_hashes, words
+from starkpi.llm.marks import collect_marks, marked
 from starkpi.operators.windows import top_k_per_group
 from starkpi.workspace import run_dir
 
 SHARDS = 4
-# Marks of frequent phrases: 16 MB. With more phrases than a tenth of this, take more.
-MARKS = 1 << 27
-_ROW_MARKS = 1 << 15  # marks in one row of ``bitmap_construct_agg``
 PIECE_BYTES = 1 << 20
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -64,11 +62,6 @@ def _phrases(piece: pa.RecordBatch):
     return texts, row, found
 
 
-def _marked(marks: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-    place = phrases % np.uint64(MARKS)
-    return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def _mined(marks: np.ndarray | None):
     """Counts of the pairs of a shard or, given the marks of frequent pairs, of the triples made of them."""
 
@@ -78,7 +71,7 @@ def _mined(marks: np.ndarray | None):
             texts, _, (_, (pair, begin), (triple, first)) = _phrases(piece)
             if marks is not None:
                 frequent = np.zeros(len(texts), bool)
-                frequent[begin] = _marked(marks, pair)
+                frequent[begin] = marked(marks, pair)
                 pair = triple[frequent[first] & frequent[first + 1]]
             phrase, n = np.unique(pair, return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -94,8 +87,8 @@ def _counted(marks: np.ndarray):
             texts, row, found = _phrases(piece)
             for size, (value, first) in enumerate(found, 1):
                 if size > 1:
-                    marked = _marked(marks, value)
-                    value, first = value[marked], first[marked]
+                    keep = marked(marks, value)
+                    value, first = value[keep], first[keep]
                 _, one, n = np.unique(value, return_index=True, return_counts=True)
                 at = first[one]
                 phrase = pc.binary_join_element_wise(*(texts.take(pa.array(at + k)) for k in range(size)), " ")
@@ -111,15 +104,7 @@ def _frequent_marks(docs: DataFrame, least: int, pairs: np.ndarray | None = None
     """Bitmap of the pairs, or of the triples made of marked ``pairs``, that are frequent in some shard."""
     mined = docs.mapInArrow(_mined(pairs), "shard int, phrase long, n int").repartition("phrase")
     local = mined.groupBy("shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= -(-least // SHARDS))
-    # The hash as an unsigned number modulo a power of two is its last bits.
-    place = F.col("phrase").bitwiseAND(F.lit(MARKS - 1))
-    rows = local.groupBy(F.shiftright(place, 15).alias("part")).agg(
-        F.bitmap_construct_agg(place.bitwiseAND(F.lit(_ROW_MARKS - 1))).alias("marks")
-    )
-    marks = np.zeros((MARKS // _ROW_MARKS, _ROW_MARKS // 8), np.uint8)
-    for row in rows.toLocalIterator():
-        marks[row["part"]] = np.frombuffer(row["marks"], np.uint8)
-    return marks.reshape(-1)
+    return collect_marks(local, "phrase")
 
 
 def count_phrases(docs: DataFrame, least: int = 10) -> DataFrame:

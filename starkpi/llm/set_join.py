@@ -1,7 +1,7 @@
 """Exact similarity join of documents as sets of word n-grams, grouped by their links.
 
 1. Documents with equal sets are one node. A set's n-grams are ordered from rare to common, by counts
-   over all nodes, so that sets alike enough must share one of their first n-grams.
+   over all rows, so that sets alike enough must share one of their first n-grams.
 2. These first n-grams form index lists, each cut into blocks by set size. An n-gram's position tells
    how large a partner can still be; blocks beyond that are skipped.
 3. Inside a list, sets are compared by parity outlines. The distance of two outlines never exceeds the
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.llm.batches import flat, mix, pieces, prefix_hashes, spread, stretch_hashes, whole_runs, words
+from starkpi.llm.marks import collect_marks, marked
 from starkpi.llm.tiles import by_tile, tiled
 from starkpi.operators.graph import component_labels
 from starkpi.workspace import run_dir
@@ -126,7 +127,7 @@ def _entries(rarity: np.ndarray, percent: int):
             block = spread(first, number)
             key = mix(np.repeat(sets[at], number) + mix(block.astype(np.uint64)))
             node = piece.column("node").to_numpy()[np.repeat(row, number)]
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node), pa.array(block)], ["list", "node", "block"])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(node), pa.array(block.astype(np.int32))], ["list", "node", "block"])
 
     return run
 
@@ -150,7 +151,7 @@ def _outlines(percent: int):
             cuts = begin // 8
             outlines = [packed[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(piece.column("node").to_numpy()[row]), pa.array(block), pa.array(each), pa.array(outlines, pa.binary())],
+                [pa.array(piece.column("node").to_numpy()[row]), pa.array(block.astype(np.int32)), pa.array(each), pa.array(outlines, pa.binary())],
                 ["node", "block", "size", "outline"],
             )
 
@@ -245,6 +246,17 @@ def family_links(sets: np.ndarray, offsets: np.ndarray, side: np.ndarray, weight
     return label, links
 
 
+def _among(marks: np.ndarray):
+    """The sets that may be marked, so that the others are not moved by a join."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = marked(marks, batch.column("mark").to_numpy())
+            yield batch.select(["node", "ngrams"]).filter(pa.array(keep))
+
+    return run
+
+
 def _linked(percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_runs(batches, "tile"):
@@ -270,24 +282,26 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", perce
     found = _written(found.withColumn("row", F.monotonically_increasing_id()), "ngram_sets")
     filled = found.where("n_shingles > 0")
     firsts = filled.groupBy("key", "key2").agg(F.min("row").alias("node"), F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    nodes = _written(
-        filled.select("row", "ngrams").join(firsts, F.col("row") == F.col("node")).select("node", "copies", "ngrams"), "ngram_nodes"
-    )
+    firsts = _written(firsts, "ngram_firsts")
+    sets = filled.select(F.col("row").alias("node"), "ngrams")
 
-    counted = nodes.select("ngrams").mapInArrow(_rarity, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    counted = sets.select("ngrams").mapInArrow(_rarity, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
     rarity = np.zeros(RARITY_CLASSES, np.int64)
     for row in counted.collect():
         rarity[row["class"]] = row["n"]
 
-    entries = _written(nodes.select("node", "ngrams").mapInArrow(_entries(rarity, percent), "list long, node long, block long"), "ngram_lists")
+    entries = sets.mapInArrow(_entries(rarity, percent), "list long, node long, block int")
+    entries = _written(entries.join(firsts.select("node"), "node", "left_semi"), "ngram_lists")
     lists = entries.groupBy("list").agg(F.count("*").alias("rows")).where("rows > 1")
     lists = lists.select("list", F.ceil(F.col("rows") / LIST_ROWS).alias("slots"))
-    outlines = nodes.select("node", "ngrams").mapInArrow(_outlines(percent), "node long, block long, size long, outline binary")
+    outlines = sets.mapInArrow(_outlines(percent), "node long, block int, size long, outline binary")
     placed = tiled(entries.join(lists, "list"), "list", "node", "slots").join(outlines, ["node", "block"])
     close = by_tile(placed.select("tile", "node", "size", "outline")).mapInArrow(_close(percent), "src long, dst long")
 
     members = component_labels(_written(close, "close_sets")).select(F.col("id").alias("node"), F.col("component_id").alias("family"))
-    members = _written(members.join(nodes, "node"), "ngram_families")
+    mark = F.xxhash64("node").alias("mark")
+    wanted = sets.select("node", "ngrams", mark).mapInArrow(_among(collect_marks(members.select(mark), "mark")), "node long, ngrams binary")
+    members = _written(members.join(firsts.select("node", "copies"), "node").join(wanted, "node"), "ngram_families")
     families = members.groupBy("family").agg(F.count("*").alias("rows"), F.sum(F.length("ngrams") / 8).alias("held"))
     slots = F.ceil(F.greatest(F.col("rows") / FAMILY_ROWS, F.col("held") / FAMILY_NGRAMS))
     met = tiled(members.join(families.select("family", slots.alias("slots")), "family"), "family", "node", "slots")
