@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from starkpi.operators.joins import sales_model
 from starkpi.plans import kpis
 from starkpi.schema import TABLES
 from starkpi.sources import csv as csv_io
@@ -92,3 +93,13 @@ def test_kpi_run_exports_and_summary(spark, sf_dir, duck):
     assert sorted(n for n in os.listdir(out) if not n.startswith("_")) == sorted(
         ["monthly_kpis", "category_performance", "regional_performance", "top_products", "quarterly_performance", "run_summary"]
     )
+
+
+def test_kpi_run_writes_what_the_reports_state(spark, star, sf_dir, duck):
+    out = tempfile.mkdtemp(prefix="kpi-tables-")
+    run_kpis(spark, sf_dir, out)
+    for name in ("monthly_kpis", "category_performance", "regional_performance", "top_products", "quarterly_performance"):
+        schema = getattr(kpis, name)(sales_model(star)).schema
+        # Quoted text keeps its outer spaces; the export quotes them.
+        found = spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(os.path.join(out, name))
+        assert_same_rows(rows_of_spark(found), rows_of_duck(duck, getattr(kpis, f"{name.upper()}_SQL")))
