@@ -15,6 +15,7 @@ from starkpi.plans import (
     analysis,
     basics,
     baskets,
+    campaigns,
     choices,
     cross_check,
     cube,
@@ -22,6 +23,7 @@ from starkpi.plans import (
     dashboard,
     distinct_days,
     generation,
+    kpi_refresh,
     kpis,
     labels,
     models,
@@ -856,3 +858,26 @@ def unusual_sales_days(spark: SparkSession, star_dir: str) -> DataFrame:
 def stream_closed_orders(spark: SparkSession, star_dir: str) -> DataFrame:
     """Orders of the sales stream, each emitted once no further line has arrived for a day."""
     return orders.stream_closed_orders(spark, _fact_source(star_dir), job_dir(spark, "stream_closed_orders", star_dir))
+
+
+# --- campaigns and the KPI table kept current --------------------------------------------
+
+
+def regional_promotion_targets(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Categories to promote in the regions that fall short in the third quarter."""
+    return campaigns.regional_promotion_targets(load_star(spark, star_dir))
+
+
+def category_campaign_timing(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Each category's campaign for next year, on the four weeks that usually sell least."""
+    return campaigns.category_campaign_timing(load_star(spark, star_dir))
+
+
+def incremental_kpi_refresh(spark: SparkSession, star_dir: str) -> DataFrame:
+    """The monthly KPI table after every load, each of which rewrites only the months it touches."""
+    return kpi_refresh.incremental_kpi_refresh(load_star(spark, star_dir), job_dir(spark, "kpi_refresh", star_dir))
+
+
+def generate_fact_weighted(spark: SparkSession, star_dir: str) -> DataFrame:
+    """As many synthetic lines as the star has, with its product and region shares and seasonal days."""
+    return generation.weighted_fact_like(load_star(spark, star_dir))

@@ -52,8 +52,10 @@ def indexed(df: DataFrame, key: str) -> DataFrame:
     return global_dense_rank(keys, key, "_rank").select(key, (F.col("_rank") - 1).alias("_idx"))
 
 
-def _choose(lines: DataFrame, table: DataFrame, key: str, u: Column, weights: Mapping | None) -> DataFrame:
+def _choose(lines: DataFrame, table: DataFrame, key: str, u: Column, weights: Mapping | DataFrame | None) -> DataFrame:
     """Attach a chosen key to every line: uniform over the table's keys, or by weights."""
+    if isinstance(weights, DataFrame):
+        return pick_by_counts(lines, u, weights.join(table.select(key).distinct(), key, "left_semi"), key)
     if weights:
         picked = pick_weighted(u, list(weights.items()))
         return lines.withColumn(key, picked.cast(table.schema[key].dataType))
@@ -73,15 +75,19 @@ def generate_fact(
     regions: DataFrame,
     n: int,
     seed: int = 42,
-    product_weights: Mapping | None = None,
-    region_weights: Mapping | None = None,
+    product_weights: Mapping | DataFrame | None = None,
+    region_weights: Mapping | DataFrame | None = None,
+    month_weights: Sequence[float] | None = None,
 ) -> DataFrame:
     """n synthetic sales lines over the given calendar, products and regions.
 
     Products are the catalog ids whose rows agree on one list price. Sale day, product
-    and region are uniform unless weights (id -> weight) are given; quantity, discount,
-    segment and channel follow the module's distributions. Revenue is quantity x list
-    price x (1 - discount) x the month's seasonal factor, rounded half away from zero.
+    and region are uniform unless weights are given, as id -> weight or, for any number
+    of ids, as a table of ids and whole counts ``n``; quantity, discount, segment and
+    channel follow the module's distributions. Revenue is quantity x list price x
+    (1 - discount) x the month's seasonal factor, rounded half away from zero.
+
+    With ``month_weights`` (see ``redraw_in_any_year``) the lines also have ``date_redrawn``.
     """
     spark = dates.sparkSession
     base = spark.range(1, n + 1).select(F.col("id").alias("sales_id"))
@@ -98,6 +104,8 @@ def generate_fact(
     )
     priced = list_prices(products).where(F.col("list_price").isNotNull())
     lines = _choose(base, dates.select("date_key"), "date_key", F.col("_u_date"), None)
+    if month_weights is not None:
+        lines = redraw_in_any_year(lines, dates, month_weights, seed)
     lines = _choose(lines, priced, "product_id", F.col("_u_product"), product_weights)
     lines = _choose(lines, regions, "region_id", F.col("_u_region"), region_weights)
     calendar = dates.select("date_key", "month_num").distinct()
@@ -119,6 +127,7 @@ def generate_fact(
         "discount_pct",
         "customer_segment",
         "sales_channel",
+        *([] if month_weights is None else ["date_redrawn"]),
     )
 
 
@@ -128,6 +137,25 @@ MONTH_WEIGHTS = (1.05, 1.02, 1.08, 1.10, 1.12, 1.06, 0.82, 0.79, 0.76, 1.04, 1.1
 REDRAW_SCALE = 1.25
 
 
+def redraw_in_any_year(lines: DataFrame, dates: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
+    """Keep each line's sale day with probability weight(month) / 1.25; else redraw it.
+
+    The new day is uniform over the calendar's days of the same month number in any year, so every day
+    stays equally likely. ``date_redrawn`` tells which lines were redrawn.
+    """
+    of_month = dates.groupBy("month_num").agg(F.array_sort(F.collect_set("date_key")).alias("_days"))
+    days = dates.select("date_key", "month_num").distinct().join(of_month, "month_num")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), F.col("month_num"))
+    redrawn = uniform(seed, "redraw", "sales_id") >= weight / F.lit(REDRAW_SCALE)
+    place = F.floor(uniform(seed, "redraw_day", "sales_id") * F.size("_days")).cast("int")
+    return (
+        lines.join(days, "date_key")
+        .withColumn("date_redrawn", redrawn)
+        .withColumn("date_key", F.when(F.col("date_redrawn"), F.get("_days", place)).otherwise(F.col("date_key")))
+        .drop("month_num", "_days")
+    )
+
+
 def normalize_weights(df: DataFrame, weight: str, name: str = "weight") -> DataFrame:
     """Scale a weight column so that it sums to one (NULL weights count as zero)."""
     total = df.agg(F.sum(weight)).scalar()

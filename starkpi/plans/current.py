@@ -56,7 +56,7 @@ def batches_by_cutoffs(fact: DataFrame, cutoffs: Sequence) -> list[DataFrame]:
     return out
 
 
-def _coverage(lines: DataFrame) -> dict:
+def coverage(lines: DataFrame) -> dict:
     """How many lines there are, an order-free digest of them, and their latest load time."""
     found = lines.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -82,12 +82,12 @@ def incremental_merge(
     done = json.loads(note) if note else {"rows": 0, "digest": 0, "through": None}
     if done["rows"]:
         merged_until = F.timestamp_micros(F.lit(done["through"]))
-        if _coverage(fact.where(F.col("loaded_at") <= merged_until)) != done:
-            table.merge(fact, note=json.dumps(_coverage(fact)), replace=True)
+        if coverage(fact.where(F.col("loaded_at") <= merged_until)) != done:
+            table.merge(fact, note=json.dumps(coverage(fact)), replace=True)
             return table.read()
         fact = fact.where(F.col("loaded_at") > merged_until)
     for batch in batches_by_cutoffs(fact, load_time_cutoffs(fact) if cutoffs is None else cutoffs):
-        new = _coverage(batch)
+        new = coverage(batch)
         if new["rows"]:
             done = {"rows": done["rows"] + new["rows"], "digest": done["digest"] + new["digest"], "through": new["through"]}
             table.merge(batch, note=json.dumps(done))

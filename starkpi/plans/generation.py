@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkpi.functions.dates import date_dimension
-from starkpi.operators.generate import generate_fact
+from starkpi.operators.generate import MONTH_WEIGHTS, generate_fact
 from starkpi.schema import FACT_SALES_DECLARED
 from starkpi.star import Star, conform
 
@@ -17,6 +17,21 @@ def fact_like(star: Star, seed: int = 42, n: int | None = None) -> DataFrame:
     return generate_fact(star.dim_date, star.dim_product, star.dim_region, n, seed)
 
 
+def weighted_fact_like(star: Star, seed: int = 42) -> DataFrame:
+    """As ``fact_like``, with products and regions as frequent as in the star and days redrawn by month weights."""
+    counts = lambda key: star.fact_sales.groupBy(key).agg(F.count("*").alias("n"))
+    return generate_fact(
+        star.dim_date,
+        star.dim_product,
+        star.dim_region,
+        star.fact_sales.count(),
+        seed,
+        product_weights=counts("product_id"),
+        region_weights=counts("region_id"),
+        month_weights=MONTH_WEIGHTS,
+    )
+
+
 def sample_star(
     spark: SparkSession,
     products: DataFrame,
