@@ -27,7 +27,6 @@ from starkpi.llm.batches import flat, pieces
 BUCKETS = 256
 TRIPLETS = ((0, 1, 2), (0, 1, 3), (0, 2, 4))
 LENGTH_STEP = 1.3  # lengths within about this factor share a code
-CHANCE_DIFFERENCE = 1.25  # mean difference of two independent quarter codes
 
 
 def digests(texts: pa.Array) -> np.ndarray:
@@ -65,7 +64,12 @@ def as_text(codes: np.ndarray) -> list[str]:
 def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Score from 0 to 1 for each pair of digests in the same row."""
     gap = np.abs(one.astype(np.int16) - other.astype(np.int16))
-    codes = gap[:, :BUCKETS].sum(axis=1) / (BUCKETS * CHANCE_DIFFERENCE)
+    # How far apart the same codes would be on average if they were dealt to the buckets at random. Short
+    # texts fill few buckets, so they can differ in few.
+    dealt = [np.stack([(x[:, :BUCKETS] == c).sum(axis=1) for c in range(4)], axis=1) for x in (one, other)]
+    apart = np.abs(np.subtract.outer(np.arange(4), np.arange(4)))
+    chance = ((dealt[0] @ apart) * dealt[1]).sum(axis=1) / BUCKETS
+    codes = gap[:, :BUCKETS].sum(axis=1) / np.maximum(chance, 1)
     length = np.minimum(gap[:, BUCKETS], 20) / 100
     return np.clip(1 - codes - length - 0.5 * (gap[:, BUCKETS + 1] > 0), 0.0, 1.0)
 

@@ -5,7 +5,8 @@ computed by built-in functions inside each row; the rule table then becomes one
 There is no shuffle, no Python worker, and no text is cut short.
 
 Defined results: a NULL or empty text has zero words and fails the length rule; ratios with a zero
-denominator are zero; repeated rows give repeated results; other columns are kept.
+denominator are zero; the share of stop words is NULL, and passes, for texts in a language without a
+list; repeated rows give repeated results; other columns are kept.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from starkpi.llm.spans import bind
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 5
 
-# Frequent function words of English, Spanish, French and German. Words of a text are compared in lower
+# Frequent function words of the listed languages. Words of a text are compared in lower
 # case and without the punctuation at their edges.
+STOP_WORD_LANGUAGES = ["en", "es", "fr", "de"]
 PUNCTUATION = ".,;:!?\"'()[]{}…„“”‚‘’«»‹›¿¡-–—*_/"
 STOP_WORDS = (
     "the of and to in is that for it as was with be by on are this from "
@@ -89,8 +91,12 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) < WINDOW_WORDS, F.lit(0)).otherwise(count)
 
 
-def text_statistics(docs: DataFrame, text: str = "text", into: str = "stats") -> DataFrame:
-    """``docs`` with a struct of counts and ratios of each text in column ``into``."""
+def text_statistics(docs: DataFrame, text: str = "text", into: str = "stats", lang: str | None = None) -> DataFrame:
+    """``docs`` with a struct of counts and ratios of each text in column ``into``.
+
+    ``lang`` names a column with language codes. Texts without a code are taken to be in a listed language.
+    """
+    listed = F.lit(True) if lang is None else F.coalesce(F.lower(F.col(f"`{lang}`")).isin(STOP_WORD_LANGUAGES), F.lit(True))
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     lines = F.filter(F.split(body, "\n", -1), lambda line: line.rlike(WORD))
 
@@ -117,7 +123,7 @@ def text_statistics(docs: DataFrame, text: str = "text", into: str = "stats") ->
             c["n_repeat_words"].alias("n_repeat_words"),
             share(c["word_chars"], c["n_words"]).alias("mean_word_chars"),
             share(c["n_symbols"], c["n_words"]).alias("symbols_per_word"),
-            share(c["n_stop_words"], c["n_words"]).alias("stop_word_share"),
+            F.when(listed, share(c["n_stop_words"], c["n_words"])).alias("stop_word_share"),
             share(c["lines"]["repeated"], c["lines"]["n"]).alias("duplicate_line_share"),
             share(c["n_repeat_words"], c["n_words"]).alias("repeat_word_share"),
         )
@@ -137,4 +143,4 @@ def passes(stats: Column, rules: list[tuple[str, float | None, float | None]] |
         )
         for check in check
     ]
-    return reduce(lambda a, b: a & b, bounds, F.lit(True))
+    return reduce(lambda a, b: a & F.coalesce(b, F.lit(True)), bounds, F.lit(True))

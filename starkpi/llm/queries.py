@@ -48,12 +48,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     stats = F.col("stats")
     failed = (stats["n_words"] < 10) | (100 * stats["n_repeat_words"] > 20 * stats["n_words"])
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     ratios = ["mean_word_chars", "symbols_per_word", "stop_word_share", "duplicate_line_share"]
-    return quality_rules.text_statistics(docs).select(
+    return quality_rules.text_statistics(docs, lang="lang").select(
         "doc_id",
         *(stats[name].alias(name) for name in names),
         failed.alias("base_failed"),

@@ -13,7 +13,7 @@ with a smaller key, or earlier in the same one. No array over the whole corpus i
    Anchors with very many different segments are settled by one row per window instead, which spreads
    over all tasks.
 
-Defined results: matches never cross documents; NULL counts as empty; rows with the same key and the
+Defined results: matches never cross documents; NULL counts as empty; documents without a key stay whole; rows with the same key and the
 same text count as one document; of different texts with the same key, each loses the spans of all.
 """
 
@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from starkpi.llm.batches import flat, pieces, prefix_hashes, stretch_hashes
 from starkpi.llm.suffix_arrays import common_prefixes, suffix_array
@@ -231,7 +231,8 @@ def _cut(text: str):
 def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with the text as bytes, the bytes that are left, and how many bytes and runs went."""
     docs = docs.withColumn(text, F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"))
-    found = repeated_windows(docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text")))
+    keyed = docs.where(F.col(f"`{key}`").isNotNull())
+    found = repeated_windows(keyed.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text")))
     spans = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
     joined = docs.join(spans, F.col(f"`{key}`") == F.col("_doc"), "left").drop("_doc")
     extra = [StructField("rest", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]
@@ -247,7 +248,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([x.decode("utf-8", "ignore") for x in batch.column("rest").to_pylist()], pa.string())
-            left = batch.drop_columns(["rest", "n_removed", "n_spans"])
-            yield left.set_column(left.schema.get_field_index(text), text, texts)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "text"])
 
-    return cut_repeats(docs, key, text).mapInArrow(run, docs.schema)
+    # The other columns travel together, so that none of their names can clash.
+    others = F.struct(F.lit(0).alias("_"), *(f"`{c}`" for c in docs.columns if c != text)).alias("row")
+    packed = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), others)
+    schema = StructType([packed.schema["row"], StructField("text", StringType())])
+    left = cut_repeats(packed).select("row", "rest").mapInArrow(run, schema)
+    return left.select(*(F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

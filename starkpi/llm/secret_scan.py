@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkpi.llm.spans import bind, find_spans
+from starkpi.llm.spans import bind, find_spans, scan
 
 BASE_KINDS = ["assign", "access", "hex"]
 SCOPE_CHARS = 300
@@ -44,23 +44,17 @@ def _nearest(parts: Column, backwards: bool) -> Column:
     far = F.lit(1 << 30) if backwards else F.lit(-(1 << 30))
     edge = "start" if backwards else "end"
 
-    def step(state: Column, part: Column) -> Column:
-        seen = F.struct(state["id"].alias("id"), state["secret"].alias("secret"), state["endpoint"].alias("endpoint"))
+    def step(seen: Column, part: Column) -> Column:
         role = lambda kinds, old: F.when(part["kind"].isin(kinds), part[edge]).otherwise(old)
-        return F.struct(
-            role(IDENTIFIERS, state["id"]).alias("id"),
-            role(SECRETS, state["secret"]).alias("secret"),
-            role(ENDPOINTS, state["endpoint"]).alias("endpoint"),
-            F.concat(state["out"], F.array(seen)).alias("out"),
+        now = F.struct(
+            role(IDENTIFIERS, seen["id"]).alias("id"),
+            role(SECRETS, seen["secret"]).alias("secret"),
+            role(ENDPOINTS, seen["endpoint"]).alias("endpoint"),
         )
+        return F.struct(now.alias("carry"), F.array(seen).alias("out"))
 
-    start = F.struct(
-        far.alias("id"),
-        far.alias("secret"),
-        far.alias("endpoint"),
-        F.array().cast("array<struct<id:int,secret:int,endpoint:int>>").alias("out"),
-    )
-    return F.aggregate(F.reverse(parts) if backwards else parts, start, step, lambda state: state["out"])
+    nothing = F.struct(far.alias("id"), far.alias("secret"), far.alias("endpoint"))
+    return scan(F.reverse(parts) if backwards else parts, nothing, step, "struct<id:int,secret:int,endpoint:int>")
 
 
 def _linked(parts: Column, scope: int) -> Column:
@@ -110,22 +104,16 @@ def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]")
     """
     spans = "_secret_spans"
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["pos"]
-        piece = F.substring(F.col(f"`{text}`"), state["pos"] + 1, span["start"] - state["pos"])
+    body = F.col(f"`{text}`")
+
+    def step(pos: Column, span: Column) -> Column:
+        piece = F.substring(body, pos + 1, span["start"] - pos)
         return F.struct(
-            F.greatest(state["pos"], span["end"]).alias("pos"),
-            F.when(fresh, F.concat(state["out"], F.array(piece, F.lit(mark)))).otherwise(state["out"]).alias("out"),
+            F.greatest(pos, span["end"]).alias("carry"),
+            F.when(span["start"] >= pos, F.array(piece, F.lit(mark))).otherwise(F.array().cast("array<string>")).alias("out"),
         )
 
-    redacted = F.aggregate(
-        F.col(spans),
-        F.struct(F.lit(0).alias("pos"), F.array().cast("array<string>").alias("out")),
-        step,
-        lambda state: F.concat(
-            F.array_join(state["out"], ""),
-            F.substring(F.col(f"`{text}`"), state["pos"] + 1, F.length(F.col(f"`{text}`"))),
-        ),
-    )
+    end = F.array_max(F.transform(spans, lambda span: span["end"]))
+    redacted = F.concat(F.array_join(scan(F.col(spans), F.lit(0), step, "string"), ""), F.substring(body, end + 1, F.length(body)))
     found = find_secrets(docs, text, spans)
-    return found.withColumn(text, F.when(F.size(spans) > 0, redacted).otherwise(F.col(f"`{text}`"))).drop(spans)
+    return found.withColumn(text, F.when(F.size(spans) > 0, redacted).otherwise(body)).drop(spans)

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 # What stands between the members of a list: no words but "and" or "or".
 LIST_GAP = r"(?i)^[^\p{L}]{0,20}+(?:(?:and|or|und|oder|et|ou|y|o)(?!\p{L})[^\p{L}]{0,20}+)?$"
 
-SPAN_TYPE = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
+SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
+SPAN_TYPE = f"array<{SPAN}>"
+
+BLOCK_ITEMS = 64
 
 
 def no_spans() -> Column:
@@ -29,6 +32,37 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
+def scan(items: Column, carry: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """What a pass over ``items`` puts out, as an array of ``kind``.
+
+    ``step(carry, item)`` returns a struct of the next ``carry`` and the array ``out`` of what the item adds.
+    Appending to an array copies it, so results are gathered in short blocks that are joined at the end:
+    the time grows with the number of items, not with its square.
+    """
+    def one(state: Column, item: Column) -> Column:
+        return bind(
+            step(state["carry"], item),
+            lambda new: F.struct(new["carry"].alias("carry"), F.concat(state["out"], new["out"]).alias("out")),
+        )
+
+    def blocks(items: Column) -> Column:
+        def block(state: Column, number: Column) -> Column:
+            start = F.struct(state["carry"].alias("carry"), F.array().cast(f"array<{kind}>").alias("out"))
+            return bind(
+                F.aggregate(F.slice(items, number * BLOCK_ITEMS + 1, F.lit(BLOCK_ITEMS)), start, one),
+                lambda done: F.struct(done["carry"].alias("carry"), F.concat(state["out"], F.array(done["out"])).alias("out")),
+            )
+
+        return F.aggregate(
+            F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK_ITEMS).cast("int")),
+            F.struct(carry.alias("carry"), F.array().cast(f"array<array<{kind}>>").alias("out")),
+            block,
+            lambda state: F.flatten(state["out"]),
+        )
+
+    return bind(items, blocks)
+
+
 def find_spans(
     text: Column,
     pattern: str,
@@ -43,40 +77,35 @@ def find_spans(
     NULL are dropped. Texts without a match cost one scan.
     """
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["pos"] + F.length(pair["gap"])
+    def step(carry: Column, pair: Column) -> Column:
+        start = carry["pos"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
-        before = F.when(pair["gap"].rlike(LIST_GAP), state["before"]).otherwise(pair["gap"])
-        value = bind(
-            bind(before, lambda text: score(pair["hit"], text)),
-            lambda s: F.when(s.isNull(), state["out"]).otherwise(
-                F.concat(
-                    state["out"],
-                    F.array(
-                        F.struct(
-                            start.alias("start"),
-                            F.lit(rank).alias("rank"),
-                            end.alias("end"),
-                            F.lit(kind).alias("kind"),
-                            s.cast("double").alias("score"),
-                        )
-                    ).cast(SPAN_TYPE),
-                )
+        before = F.when(pair["gap"].rlike(LIST_GAP), carry["before"]).otherwise(pair["gap"])
+        span = lambda value: F.array(
+            F.struct(
+                start.alias("start"),
+                F.lit(rank).alias("rank"),
+                end.alias("end"),
+                F.lit(kind).alias("kind"),
+                value.cast("double").alias("score"),
+            )
+        ).cast(SPAN_TYPE)
+        return bind(
+            before,
+            lambda text: F.struct(
+                F.struct(end.alias("pos"), text.alias("before")).alias("carry"),
+                bind(score(pair["hit"], text), lambda s: F.when(s.isNull(), no_spans()).otherwise(span(s))).alias("out"),
             ),
         )
-        return F.when(pair["hit"].isNull(), state).otherwise(F.struct(end.alias("pos"), before.alias("before"), value.alias("out")))
 
+    # The text after the last match has no hit.
     pairs = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")),
     )
-    found = F.aggregate(
-        pairs,
-        F.struct(F.lit(0).alias("pos"), F.lit("").alias("before"), no_spans().alias("out")),
-        step,
-        lambda state: state["out"],
-    )
+    matched = F.filter(pairs, lambda pair: pair["hit"].isNotNull())
+    found = scan(matched, F.struct(F.lit(0).alias("pos"), F.lit("").alias("before")), step, SPAN)
     return F.when(text.rlike(pattern), found).otherwise(no_spans())
 
 

@@ -2,7 +2,7 @@
 
 Addresses are split into host and path. The longest listed rule that fits decides. The others are
 judged by the template their path follows: per host, path segments that vary become wildcards
-(identifiers by their form, other slots when the host shows many different values there). Each
+(identifiers by their form, other segments when their pages are as often unwanted as those beside them). Each
 template gets the share of unwanted pages among its own, smoothed towards the branches above it, its
 host and the whole table. A template whose share differs from its branch's by no more than chance is
 judged by the branch. A template is blocked when its share reaches ``purity``.
@@ -20,8 +20,6 @@ like any other host; an empty table gives an empty result; repeated rows give re
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +33,9 @@ LISTED = [
     ("allow", "org/fr/"),
 ]
 
-# Words that mark unwanted pages: anywhere in a host name, and as whole words in a path.
+# Words that mark unwanted pages where they stand alone in a host name or a path.
 UNWANTED_WORDS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra"]
-UNWANTED_IN_PATH = rf"(?i)(?<![a-z])(?:{'|'.join(UNWANTED_WORDS)})(?![a-z])"
+UNWANTED = rf"(?i)(?<![a-z])(?:{'|'.join(UNWANTED_WORDS)})(?![a-z])"
 
 IDENTIFIER = r"^(?=.*[0-9])[0-9a-f-]{8,}$|^[^A-Za-z]*[0-9][^A-Za-z]*(?:\.[a-z]{2,5})?$"
 
@@ -61,29 +59,31 @@ def fitting_rule(rules: list[tuple[str, str]] = LISTED) -> tuple[Column, Column]
     return F.coalesce(*fits, F.lit(None).cast("string")), F.coalesce(*verdicts, F.lit(None).cast("string"))
 
 
-def _templates(pages: DataFrame, most_values: int) -> DataFrame:
-    """``pages`` with ``template``: the path with its variable segments as wildcards.
+def _templates(known: DataFrame) -> DataFrame:
+    """``known`` with ``template``: the path with its variable segments as wildcards.
 
-    A slot is the position of a segment within a host. Slots with more than ``most_values``
-    different values vary; their segments all become ``*``.
+    Identifiers are wildcards by their form. Of the other values that a host shows at one place of its
+    paths, those whose share of unwanted pages is like that of all of them merge into a wildcard, however
+    many there are; those that differ by more than chance keep their names.
     """
     segments = F.filter(F.split("path", "/", -1), lambda s: s != "")
     plain = F.transform(segments, lambda s: F.when(s.rlike(IDENTIFIER), F.lit("*")).otherwise(s))
-    pages = pages.withColumn("segments", plain)
-    slots = (
-        pages.select("host", F.posexplode("segments").alias("slot", "value"))
-        .where("value <> '*'")
-        .groupBy("host", "slot")
-        .agg(F.approx_count_distinct("value").alias("n"))
-        .where(F.col("n") > most_values)
-        .groupBy("host")
-        .agg(F.collect_set("slot").alias("varying"))
-    )
-    wild = F.transform(
-        "segments", lambda s, i: F.when(F.array_contains(F.coalesce("varying", F.array().cast("array<int>")), i), "*").otherwise(s)
+    known = known.withColumn("plain", F.array_join(plain, "/"))
+    paths = known.groupBy("host", "plain").agg(F.count("*").alias("n"), F.sum("unwanted").alias("bad"))
+    placed = paths.select("*", F.posexplode(F.split("plain", "/", -1)).alias("slot", "value"))
+    values = placed.where("value <> '*'").groupBy("host", "slot", "value").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    slots = values.groupBy("host", "slot").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+    share = F.col("all_bad") / F.col("all_n")
+    differs = F.abs(F.col("bad") / F.col("n") - share) > 2 * F.sqrt(share * (1 - share) / F.col("n"))
+    named = values.join(slots, ["host", "slot"]).where(differs | (F.col("n") == F.col("all_n")))
+    named = named.select("host", "slot", "value", F.col("value").alias("name"))
+    templates = (
+        placed.join(named, ["host", "slot", "value"], "left")
+        .groupBy("host", "plain")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", F.coalesce("name", F.when(F.col("value") == "", "").otherwise("*")).alias("name")))).alias("parts"))
+        .select("host", "plain", F.concat(F.lit("/"), F.array_join("parts.name", "/")).alias("template"))
     )
-    text = F.concat(F.lit("/"), F.array_join(wild, "/"))
-    return pages.join(slots, "host", "left").withColumn("template", text).drop("segments", "varying")
+    return known.join(templates, ["host", "plain"]).drop("plain")
 
 
 def _template_shares(known: DataFrame, purity: float, weight: float) -> DataFrame:
@@ -128,22 +128,26 @@ def judge_urls(
     rules: list[tuple[str, str]] = LISTED,
     purity: float = 0.5,
     weight: float = 4.0,
-    most_values: int = 50,
+    label: str | None = None,
 ) -> DataFrame:
     """``pages`` with host, path, rule, template, the template's unwanted share, and the verdict.
 
     ``weight`` is how many pages, or templates further up, the share of the level above counts for.
+    ``label`` names a boolean column that tells which pages are unwanted; where it is NULL, and without
+    it, listed rules and unwanted words tell.
     """
     rule, listed = fitting_rule(rules)
-    marked_host = reduce(lambda a, b: a | b, [F.col("host").contains(word) for word in UNWANTED_WORDS])
     unwanted = F.when(F.col("listed").isNotNull(), F.col("listed") == "block").otherwise(
-        F.col("marked_host") | F.col("path").rlike(UNWANTED_IN_PATH)
+        F.col("marked_host") | F.col("path").rlike(UNWANTED)
     )
+    if label is not None:
+        unwanted = F.coalesce(F.col(f"`{label}`"), unwanted)
     known = (
-        _templates(split_url(pages, url), most_values)
-        .withColumns({"rule": rule, "listed": listed, "marked_host": marked_host})
+        split_url(pages, url)
+        .withColumns({"rule": rule, "listed": listed, "marked_host": F.col("host").rlike(UNWANTED)})
         .withColumn("unwanted", unwanted.cast("long"))
     )
+    known = _templates(known)
     judged = F.when(F.col("unwanted_share") >= purity, "block").otherwise("allow")
     return (
         known.join(_template_shares(known, purity, weight), ["host", "template"], "left")

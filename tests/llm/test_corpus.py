@@ -176,3 +176,19 @@ def test_empty_tables(docs):
     assert near_duplicates.find_near_duplicates(none).count() == 0
     assert repeats.cut_repeats(none).count() == 0
     assert fingerprint.edited_copies(none).count() == 0
+
+
+def test_short_unrelated_texts_are_unlike():
+    pairs = [("hello you", "qwerty 12"), ("abcdef", "uvwxyz"), ("the red house on the hill", "many boats left at noon")]
+    codes = [fingerprint.digests(pa.array(side)) for side in zip(*pairs, strict=True)]
+    assert (fingerprint.likeness(*codes) < 0.3).all() and (fingerprint.likeness(codes[0], codes[0]) == 1).all()
+
+
+def test_repeats_keep_rows_without_a_key_and_clashing_columns(spark):
+    passage = "A made-up passage that is longer than one hundred bytes, so that its second copy is found and removed. " * 2
+    rows = [(1, passage + "x", "r"), (2, passage + "y", "s"), (None, passage, "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rest string")
+    left = repeats.remove_repeats(docs)
+    assert left.columns == docs.columns
+    got = {r.rest: (r.doc_id, r.text) for r in left.collect()}
+    assert got["s"] == (2, "y") and got["t"] == (None, passage)
