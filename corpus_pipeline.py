@@ -22,13 +22,28 @@ def _sized(docs: DataFrame, like: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones, does not reject."""
     forest = quality_model.fit(docs, queries.training_labels(spark, folder), "quality")
-    return quality_model.score(docs, forest).where("score >= 0.5").select(docs.columns)
+    whole = docs.select("text", F.struct("*").alias("doc"))
+    return quality_model.score(whole, forest).where("score >= 0.5").select("doc.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_duplicates.find_near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Rows are told apart by a stored number of their own, so repeated rows count as copies, and rows that
+    share a ``doc_id`` or lack one are judged by their texts.
+    """
+    path = run_dir(spark, "numbered_documents")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.find_near_duplicates(rows.select("row", "doc.text"), key="row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    firsts = (
+        groups.select(F.col("doc_id").alias("row"), "component_id")
+        .join(rows.select("row", "doc.doc_id"), "row")
+        .groupBy("component_id")
+        .agg(F.min_by("row", order).alias("row"))
+    )
+    return rows.join(firsts, "row", "left_semi").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
