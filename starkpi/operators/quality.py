@@ -3,7 +3,7 @@
 Spark does not enforce primary keys, NOT NULL, lengths or references on files, so each
 check is a job that returns the violations: an empty result means the data is valid.
 Each table is scanned once per check, and every check is an aggregation (partial
-aggregation on the executors) or an anti-join against a dimension's distinct keys.
+aggregation on the executors) or a join to the dimensions' distinct keys.
 """
 
 from __future__ import annotations
@@ -46,18 +46,25 @@ def null_violations(star: Star) -> DataFrame:
     return _union([null_counts(star.table(t), declared_columns(t), t) for t in TABLES])
 
 
+def missing_keys(star: Star, *cols: str) -> DataFrame:
+    """Fact columns ``cols`` and ``missing``: an array of the row's keys that their dimension lacks.
+
+    The fact is read once; each dimension is joined by its distinct keys, so no row repeats.
+    """
+    fact = star.fact_sales.select(*dict.fromkeys([*FOREIGN_KEYS, *cols]))
+    cells = []
+    for col, dim in FOREIGN_KEYS.items():
+        keys = star.table(dim).select(col).distinct().withColumn(f"_has_{col}", F.lit(True))
+        fact = fact.join(bounded_broadcast(star, dim, keys), col, "left")
+        absent = F.col(col).isNotNull() & F.col(f"_has_{col}").isNull()
+        cells.append(F.when(absent, F.struct(F.lit(col).alias("fk_column"), F.col(col).cast("long").alias("key_value"))))
+    return fact.select(*cols, F.array_compact(F.array(*cells)).alias("missing"))
+
+
 def orphans(star: Star) -> DataFrame:
     """Non-NULL fact keys absent from their dimension, with the fact rows holding each."""
-    frames = []
-    for col, dim in FOREIGN_KEYS.items():
-        keys = bounded_broadcast(star, dim, star.table(dim).select(col).distinct())
-        missing = star.fact_sales.select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        frames.append(
-            missing.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(col).alias("fk_column"), F.col(col).cast("long").alias("key_value"), "row_count"
-            )
-        )
-    return _union(frames)
+    found = missing_keys(star).select(F.inline("missing"))
+    return found.groupBy("fk_column", "key_value").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def length_violations(star: Star) -> DataFrame:
@@ -88,20 +95,21 @@ def length_violations(star: Star) -> DataFrame:
 def quality_report(star: Star) -> DataFrame:
     """Violation counts per table and rule: primary_key, not_null, foreign_key, length.
 
-    One aggregation per table counts NULL and over-long cells together; the key rule adds
-    a group-by on the key; references are anti-joins on the fact. All 16 rows are present.
+    One aggregation per table counts NULL cells, over-long cells and missing references
+    together; the key rule adds a group-by on the key. All 16 rows are present.
     """
     frames = []
-    fk_counts = orphans(star).groupBy().agg(F.sum("row_count").alias("n"))
     for table in TABLES:
         df = star.table(table)
         cols = declared_columns(table)
         limits = MAX_LENGTHS.get(table, {})
-        cells = df.agg(
+        fact = table == "fact_sales"
+        cells = (missing_keys(star, *cols) if fact else df).agg(
             F.sum(sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0))).alias("not_null"),
             F.sum(
                 sum((F.coalesce((F.length(c) > n).cast("long"), F.lit(0)) for c, n in limits.items()), F.lit(0))
             ).alias("length"),
+            (F.sum(F.size("missing")) if fact else F.lit(0)).cast("long").alias("foreign_key"),
         )
         key = PRIMARY_KEYS[table]
         pk = (
@@ -111,8 +119,7 @@ def quality_report(star: Star) -> DataFrame:
             .agg(F.sum("row_count"))
             .scalar()
         )
-        fk = fk_counts.select("n").scalar() if table == "fact_sales" else F.lit(0)
-        row = cells.select(pk.alias("primary_key"), "not_null", fk.cast("long").alias("foreign_key"), "length")
+        row = cells.select(pk.alias("primary_key"), "not_null", "foreign_key", "length")
         long = row.unpivot([], ["primary_key", "not_null", "foreign_key", "length"], "rule", "violations")
         frames.append(
             long.select(

@@ -29,6 +29,7 @@ from starkpi.operators.measures import calendar_period_measures, evaluate, month
 from starkpi.operators.windows import top_k, with_dense_rank, with_previous
 from starkpi.plans import kpis
 from starkpi.plans import sqltext as q
+from starkpi.plans.kpi_job import kpi_tables, stored_model
 from starkpi.schema import SCHEMAS, TABLES
 from starkpi.sources import csv as csv_io
 from starkpi.star import Star, conform
@@ -112,16 +113,7 @@ CSV_EXPORT_STAR_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, COUNT(*
 
 def csv_export_kpis(spark: SparkSession, star: Star, folder: str) -> DataFrame:
     """Write the five KPI tables as headed CSV in report order; return rows per export."""
-    from starkpi.operators.joins import sales_model
-
-    model = sales_model(star)
-    exports = {
-        "monthly_kpis": kpis.monthly_kpis(model),
-        "category_performance": kpis.category_performance(model),
-        "regional_performance": kpis.regional_performance(model),
-        "top_products": kpis.top_products(model),
-        "quarterly_performance": kpis.quarterly_performance(model),
-    }
+    exports = kpi_tables(stored_model(star, folder))
     csv_io.export_reports(exports, folder)
     counts = [
         spark.read.option("header", "true").csv(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(

@@ -54,6 +54,18 @@ def test_fact_layout_round_trip_and_clustering(spark, star):
         assert 0 < len(hit) <= share * len(files)
 
 
+def test_order_lookup_reads_few_rows(spark, star):
+    path = os.path.join(tempfile.mkdtemp(prefix="layout-orders-"), "fact")
+    write_fact_layout(star.fact_sales, path)
+    orders = star.fact_sales.groupBy("order_id").count().orderBy(F.xxhash64("order_id")).limit(5).collect()
+    total = star.fact_sales.count()
+    for order in orders:
+        found = read_fact_layout(spark, path).where(F.col("order_id") == order.order_id)
+        assert len(found.collect()) == order["count"]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        assert scan.metrics().apply("numOutputRows").value() <= total / 4
+
+
 def test_inferred_csv_keeps_quotes_and_commas(spark):
     # Made-up text with both.
     df = spark.createDataFrame([(1, 'a "b", c')], "id int, note string")
