@@ -12,15 +12,12 @@ length and a checksum; equal texts have equal digests; repeated rows give repeat
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starkpi.llm.batches import flat, pieces
 
@@ -84,85 +81,23 @@ def fingerprints(docs: DataFrame, text: str = "text", into: str = "fingerprint")
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(into, StringType())]))
 
 
-def _block(value: Column, bounds: list[int]) -> Column:
-    """How many of the sorted bounds are at most ``value``, found in two steps of about their root."""
-    step = max(1, round(len(bounds) ** 0.5))
-    longs = lambda values: F.array(*[F.lit(b) for b in values]).cast("array<bigint>")
-    passed = lambda values: F.size(F.filter(values, lambda b: b <= value))
-    skipped = passed(longs(bounds[step - 1 :: step])) * step
-    return (skipped + passed(F.slice(longs(bounds), skipped + 1, step))).cast("int")
+def compare_texts(docs: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``docs`` without these texts, but with their fingerprints and how alike they are.
 
-
-def with_following(docs: DataFrame, order: str, text: str, blocks: int) -> DataFrame:
-    """``docs`` laid out so that each row is followed, in its partition, by the next in the order.
-
-    The order is descending ``order``, the first row following the last; rows with equal values keep
-    the order of their texts. Rows go to blocks of neighbouring values, and the first rows of each
-    block also go, marked ``guest``, to the end of the block before it. Only the bounds of the blocks,
-    two numbers for each, pass through the driver; the texts are shuffled once.
-    """
-    bounds = sorted({int(b) for b in docs.approxQuantile(order, [i / blocks for i in range(1, blocks)], 0.1 / blocks)})
-    cut = docs.withColumn("block", _block(F.col(order), bounds))
-    tops = {r["block"]: r["top"] for r in cut.groupBy("block").agg(F.max(order).alias("top")).collect()}
-    filled = sorted(tops, reverse=True)
-    before = dict(zip(filled[1:] + filled[:1], filled, strict=True))
-    listed = lambda values, kind: F.array(*[F.lit(values.get(b)).cast(kind) for b in range(len(bounds) + 1)])
-    guest = F.when(
-        F.get(listed(tops, "long"), F.col("block")).eqNullSafe(F.col(order)),
-        F.struct(F.get(listed(before, "int"), F.col("block")).alias("block"), F.lit(1).alias("guest")),
-    )
-    own = F.struct(F.col("block"), F.lit(0).alias("guest"))
-    return (
-        cut.withColumn("place", F.explode(F.array_compact(F.array(own, guest))))
-        .select(*[f"`{c}`" for c in docs.columns], "place.*")
-        .repartition(blocks, "block")
-        .sortWithinPartitions("block", "guest", F.desc(order), text)
-    )
-
-
-def edited_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", blocks: int | None = None) -> DataFrame:
-    """How the fingerprint of each document stands up to an edit, and to an unrelated text.
-
-    The edited text is the document with its last third replaced by the beginning of the following
-    document. Returns the key, length, digest of the edited text, both fingerprints, and the likeness
-    of the document's fingerprint to the edited text's and to the following document's.
+    Adds ``<name>_fingerprint`` for ``text`` and each of the ``others``, and for each of the others
+    ``near_<name>``, the likeness of its fingerprint to that of ``text``.
     """
-    docs = docs.select(F.col(f"`{key}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    blocks = blocks or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = [text, *others]
+    kept = [field for field in docs.schema.fields if field.name not in names]
+    added = [StructField(f"{name}_fingerprint", StringType()) for name in names]
+    added += [StructField(f"near_{name}", DoubleType()) for name in others]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left: pa.RecordBatch | None = None
-        for piece in pieces(batches):
-            rows = pa.Table.from_batches([left, piece] if left is not None else [piece]).combine_chunks()
-            left = piece.slice(piece.num_rows - 1)
-            if rows.num_rows > 1:
-                yield compare(rows)
-
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        texts = rows["text"].combine_chunks()
-        codes = digests(texts)
-        at = np.flatnonzero(rows["guest"].to_numpy()[:-1] == 0)
-        whole = texts.to_pylist()
-        edited = []
-        for i in at:
-            third = len(whole[i]) // 3
-            edited.append((whole[i][: len(whole[i]) - third] + whole[i + 1][:third]))
-        changed = digests(pa.array(edited, pa.string()))
-        return pa.RecordBatch.from_arrays(
-            [
-                rows["doc_id"].combine_chunks().take(pa.array(at)),
-                pa.array([len(whole[i]) for i in at], pa.int64()),
-                pa.array([hashlib.sha256(e.encode()).hexdigest() for e in edited], pa.string()),
-                pa.array(as_text(codes[at]), pa.string()),
-                pa.array(as_text(changed), pa.string()),
-                pa.array(likeness(codes[at], changed)),
-                pa.array(likeness(codes[at], codes[at + 1])),
-            ],
-            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
-        )
-
-    return with_following(docs, "doc_id", "text", blocks).mapInArrow(
-        run,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double",
-    )
+        for piece in pieces(batches, text):
+            codes = [digests(piece.column(name)) for name in names]
+            found = [pa.array(as_text(c), pa.string()) for c in codes]
+            found += [pa.array(likeness(codes[0], c)) for c in codes[1:]]
+            columns = [piece.column(field.name) for field in kept]
+            yield pa.RecordBatch.from_arrays([*columns, *found], [f.name for f in [*kept, *added]])
+
+    return docs.mapInArrow(run, StructType([*kept, *added]))

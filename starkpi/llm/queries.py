@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starkpi.llm import (
     collocations,
-    fingerprint,
     near_duplicates,
     packing,
     piece_encoding,
@@ -76,11 +75,6 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are."""
-    return fingerprint.edited_copies(read_table(spark, folder, "documents"))
-
-
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels that models may learn from: two thirds of them, told apart by a checksum of the key."""
     return read_table(spark, folder, "labels").where(~held_out())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 
@@ -38,16 +37,19 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, block string")
 
 
-def test_edited_copies(docs, texts):
-    whole = [t or "" for t in texts]
-    rows = {r.doc_id: r for r in fingerprint.edited_copies(docs, blocks=7).collect()}
+def test_compared_fingerprints(spark, texts):
+    pairs = list(zip(range(len(texts)), texts, texts[1:] + texts[:1], strict=True))
+    docs = spark.createDataFrame(pairs, "doc_id long, text string, other string")
+    rows = {r.doc_id: r for r in fingerprint.compare_texts(docs, "text", ["other"]).collect()}
     assert len(rows) == len(texts)
-    for i, text in enumerate(whole):
-        third, following = len(text) // 3, whole[i - 1]
-        edited = text[: len(text) - third] + following[:third]
-        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= rows[i].near_edited <= 1 and 0 <= rows[i].near_next <= 1
-    assert rows[0].fingerprint == rows[85].fingerprint == rows[86].fingerprint
+    single = {r.doc_id: r.fingerprint for r in fingerprint.fingerprints(docs).collect()}
+    for i, one, other in pairs:
+        assert rows[i].text_fingerprint == single[i]
+        assert rows[i].other_fingerprint == single[(i + 1) % len(texts)]
+        assert 0 <= rows[i].near_other <= 1
+        if (one or "") == (other or ""):
+            assert rows[i].near_other == 1
+    assert single[0] == single[85] == single[86]
 
 
 def test_near_duplicates(docs, texts):
@@ -175,7 +177,7 @@ def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     assert near_duplicates.find_near_duplicates(none).count() == 0
     assert repeats.cut_repeats(none).count() == 0
-    assert fingerprint.edited_copies(none).count() == 0
+    assert fingerprint.compare_texts(none.withColumn("other", none.text), "text", ["other"]).count() == 0
 
 
 def test_short_unrelated_texts_are_unlike():
