@@ -7,11 +7,14 @@
 3. The likelihood estimate of the sketches drops pairs that are clearly apart; the rest are compared
    exactly, and components of the links are formed.
 4. Where a family of similar texts still has several components, the texts outside its largest
-   component are compared exactly with the whole family, in blocks of bounded size. So a link that
-   bypasses the hub is not lost, and no pair is written unless it is a link.
-
-With 40 runs of five registers, two texts at the threshold of 0.75 share a bucket with probability
-0.99998. Results: documents without words link with nothing; NULL counts as empty; a repeated key
+   component are compared exactly with the whole family, in blocks of bounded size. So a link between
+   two texts of one family is found even if neither is linked to the hub, and no pair is written
+   unless it is a link.
+
+The search can miss a link in two ways. With 40 runs of five registers, two texts at the threshold of
+0.75 share no bucket with probability 0.00002. And where many texts share a long passage, the hub of
+every bucket that two texts share may be unlike both; this befell about one such pair in 10,000 in a
+simulation. Results: documents without words link with nothing; NULL counts as empty; a repeated key
 counts as one document that has all its texts.
 """
 
@@ -130,16 +133,21 @@ def _block_links(percent: int):
     return run
 
 
-def _family_links(near: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links inside families of similar texts that the hubs did not show."""
-    families = component_labels(near).withColumnRenamed("component_id", "family")
-    parts = component_labels(links).withColumnRenamed("component_id", "part")
-    members = _written(families.join(parts, "id", "left").withColumn("part", F.coalesce("part", "id")), "families")
+def _family_links(near: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the parts of families of similar texts that the hubs did not show.
+
+    ``parts`` names the component of each linked text; texts without a link are a part of their own.
+    """
+    part_of = lambda end: parts.select(F.col("id").alias(end), F.col("part").alias(f"{end}_part"))
+    ends = near.join(part_of("src"), "src", "left").join(part_of("dst"), "dst", "left")
+    apart = ends.select(F.coalesce("src_part", "src").alias("src"), F.coalesce("dst_part", "dst").alias("dst"))
+    families = component_labels(apart.where("src <> dst")).select(F.col("id").alias("part"), F.col("component_id").alias("family"))
+    members = _written(families.join(parts, "part", "left").withColumn("id", F.coalesce("id", "part")), "families")
     sizes = members.groupBy("family", "part").agg(F.count("*").alias("n"))
     cores = sizes.groupBy("family").agg(
         F.max_by("part", "n").alias("core"), F.sum("n").alias("all"), F.max("n").alias("most")
     )
-    cores = cores.where("all > most").withColumns(
+    cores = cores.withColumns(
         {
             "outer_blocks": F.ceil((F.col("all") - F.col("most")) / OUTER_ROWS).cast("int"),
             "member_blocks": F.ceil(F.col("all") / MEMBER_ROWS).cast("int"),
@@ -198,11 +206,18 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
         near.join(set_of("src", "a"), "src").join(set_of("dst", "b"), "dst").mapInArrow(_confirmed(percent), "src long, dst long"),
         "links",
     )
-    links = links.unionByName(_written(_family_links(near, links, sets, percent), "family_links"))
-
-    # Documents with equal sets hang on their first one.
-    copies = filled.join(firsts, ["key", "key2"]).where("doc_id <> id").select(F.col("doc_id").alias("src"), F.col("id").alias("dst"))
-    components = component_labels(links.unionByName(copies)).withColumnRenamed("id", "doc_id")
+    parts = component_labels(links).withColumnRenamed("component_id", "part")
+    bridges = _written(_family_links(near, parts, sets, percent), "bridges")
+
+    # Every text hangs on the first of its part, and a document on the part of the first text equal to its own.
+    copies = (
+        filled.join(firsts, ["key", "key2"])
+        .where("doc_id <> id")
+        .join(parts, "id", "left")
+        .select(F.col("doc_id").alias("src"), F.coalesce("part", "id").alias("dst"))
+    )
+    stars = parts.select(F.col("id").alias("src"), F.col("part").alias("dst")).unionByName(copies)
+    components = component_labels(stars.unionByName(bridges)).withColumnRenamed("id", "doc_id")
     return sketched.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
