@@ -35,7 +35,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
     links, now = stored(ends.where("a <> b").distinct(), 0)
     before, number = None, 0
-    while now != before:
+    while now["n"] and now != before:
         before, number = now, number + 1
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         links, now = stored(_relink(_relink(both, True), False), number)
