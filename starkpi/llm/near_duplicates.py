@@ -13,7 +13,7 @@
 
 The search can miss a link in two ways. With 40 runs of five registers, two texts at the threshold of
 0.75 share no bucket with probability 0.00002. And where many texts share a long passage, the hub of
-every bucket that two texts share may be unlike both; this befell about one such pair in 10,000 in a
+every bucket that two texts share may be unlike both; this befell 2 of 16,000 such pairs in a
 simulation. Results: documents without words link with nothing; NULL counts as empty; a repeated key
 counts as one document that has all its texts.
 """
