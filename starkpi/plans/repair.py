@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starkpi.operators.current_state import latest
 from starkpi.schema import FACT_SALES
 from starkpi.star import Star, load_star
+from starkpi.workspace import run_dir
 
 LABELS = ["customer_segment", "sales_channel"]
 KEYS = {"date_key": "dim_date", "product_id": "dim_product", "region_id": "dim_region"}
@@ -32,6 +33,11 @@ def with_one_spelling(rows: DataFrame, column: str, seen: DataFrame) -> DataFram
     spellings = seen.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
     best = spellings.groupBy(_folded(F.col(column)).alias("_folded")).agg(F.min(F.struct(-F.col("n"), column))[column].alias("_best"))
     spelled = spellings.withColumn("_folded", _folded(F.col(column))).join(best, "_folded").select(column, "_best")
+    # A stored table has a known size: Spark sends the few spellings to the rows, instead of gathering all
+    # rows of a frequent label in one task.
+    path = run_dir(rows.sparkSession, "spellings")
+    spelled.write.parquet(path)
+    spelled = rows.sparkSession.read.schema(spelled.schema).parquet(path)
     return rows.join(spelled, column, "left").withColumn(column, F.col("_best")).select(rows.columns)
 
 
