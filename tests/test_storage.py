@@ -115,3 +115,13 @@ def test_kpi_run_writes_what_the_reports_state(spark, star, sf_dir, duck):
         # Quoted text keeps its outer spaces; the export quotes them.
         found = spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(os.path.join(out, name))
         assert_same_rows(rows_of_spark(found), rows_of_duck(duck, getattr(kpis, f"{name.upper()}_SQL")))
+
+
+def test_exported_text_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    # Made-up notes: each holds a line break, so no file can be split.
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 100)
+    notes = spark.range(0, 1000, 1, 1).selectExpr("id", r"concat('first\n', id) AS note")
+    csv_io.write_table(notes, str(tmp_path / "notes"))
+    found = csv_io.read_table(spark, str(tmp_path / "notes"), notes.schema)
+    assert len(found.inputFiles()) == 10
+    assert sorted(found.collect()) == sorted(notes.collect())
