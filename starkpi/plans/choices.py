@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkpi.functions.columns import ratio
+from starkpi.operators.measures import orders_by_places
 from starkpi.operators.slicers import SLICER_SOURCES, Slicers, normalize
 from starkpi.schema import REVENUE_SUM
 from starkpi.star import Star
+from starkpi.workspace import run_dir
 
 
 def write_order_places(star: Star, path: str) -> tuple[DataFrame, DataFrame]:
@@ -35,8 +37,7 @@ def write_order_places(star: Star, path: str) -> tuple[DataFrame, DataFrame]:
             lines = lines.join(values, key, "left")
     lines = lines.select("order_id", "revenue", "quantity", F.array(F.struct(*SLICER_SOURCES)).alias("places"))
     lines.groupBy("places").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units")).write.mode("overwrite").parquet(f"{path}/places")
-    orders = lines.where("order_id IS NOT NULL").groupBy("order_id").agg(F.array_sort(F.collect_set(F.col("places")[0])).alias("places"))
-    orders.groupBy("places").agg(F.count("*").alias("orders")).write.mode("overwrite").parquet(f"{path}/orders")
+    orders_by_places(lines, F.col("places")[0]).write.mode("overwrite").parquet(f"{path}/orders")
     return star.spark.read.parquet(f"{path}/places"), star.spark.read.parquet(f"{path}/orders")
 
 
@@ -45,10 +46,16 @@ def _passing(summary: DataFrame, names: Sequence[str], wanted: DataFrame, values
     if not names:
         return summary.agg(*(F.sum(v).alias(v) for v in values)).join(wanted.select("selection"))
     part = F.array_distinct(F.transform("places", lambda place: F.struct(*(place[name].alias(name) for name in names))))
-    rows = summary.groupBy(part.alias("places")).agg(*(F.sum(v).alias(v) for v in values)).withColumn("place", F.explode("places"))
+    rows = summary.groupBy(part.alias("places")).agg(*(F.sum(v).alias(v) for v in values))
+    # A stored number stands for the places of a row, which would be long keys to tell its selections apart by.
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "*")
+    path = run_dir(summary.sparkSession, "numbered_places")
+    numbered.write.parquet(path)
+    stored = summary.sparkSession.read.schema(numbered.schema).parquet(path)
+    rows = stored.select("row", *values, F.explode("places").alias("place"))
     for name in names:
         rows = rows.withColumn(name, F.explode(F.col("place")[name]))
-    met = rows.join(wanted, list(names)).dropDuplicates(["selection", "places"])
+    met = rows.join(wanted, list(names)).select("selection", "row", *values).distinct()
     return met.groupBy("selection").agg(*(F.sum(v).alias(v) for v in values))
 
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from starkpi.operators.measures import evaluate
+from starkpi.operators.measures import evaluate, orders_by_places
 from starkpi.operators.prices import with_price_in_force
 from starkpi.plans import choices, distinct_days, stock, unusual_days
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.test_plans import plan_text
 
 
 def test_stock_plan_beats_last_year(star, odd_star):
@@ -103,3 +105,9 @@ def test_distinct_counts_of_any_days(star, duck, tmp_path):
             [first, last],
         ).fetchone()
         assert all(abs(a - e) <= max(1, 0.05 * e) for a, e in zip((orders, products), exact, strict=True))
+
+
+def test_order_sets_are_collected_after_dealing_out_orders(star):
+    plan = plan_text(orders_by_places(star.fact_sales, F.struct("region_id")))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("Exchange") < steps.index("ObjectHashAggregate")
