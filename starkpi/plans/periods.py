@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkpi.functions.columns import quarter_num, ratio, round_ratio, utc_midnight
@@ -16,6 +18,22 @@ from starkpi.schema import REVENUE_SUM
 from starkpi.star import Star
 
 
+def _new_orders(lines: DataFrame, by: Sequence[str], calendar: Sequence[str]) -> DataFrame:
+    """Orders per group and month, each counted in the first of its months within every longer period.
+
+    ``new_n`` counts orders without an earlier line in the period that the first n columns of ``calendar``
+    tell, so its sum over the months of such a period is the number of distinct orders there.
+    """
+    before = F.lag(F.struct(*calendar)).over(Window.partitionBy(*by, "order_id").orderBy(*calendar))
+    known = lines.select(*by, *calendar, before.alias("before"))
+
+    def new(n: int) -> Column:
+        same = [F.col("before")[c].eqNullSafe(F.col(c)) for c in calendar[:n]]
+        return F.count_if(~reduce(and_, same, F.col("before").isNotNull())).alias(f"new_{n}")
+
+    return known.groupBy(*by, *calendar).agg(*(new(n) for n in range(len(calendar) + 1)))
+
+
 def measures_by_grain(star: Star, slicers: Slicers | None = None, by: Sequence[str] = ()) -> DataFrame:
     """All eight measures per month, quarter, year and over the whole calendar.
 
@@ -38,19 +56,18 @@ def measures_by_grain(star: Star, slicers: Slicers | None = None, by: Sequence[s
         region=[c for c in by if c in REGION_BY] or None,
         distinct=True,
     )
-    # One row per order and month; every grain and every shifted period is added up from these.
-    orders = (
-        join_dims(lines, star, "inner", date=["month_start"], distinct=True)
-        .groupBy(*by, "month_start", "order_id")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units"))
-    )
-    monthly = orders.groupBy(*by, "month_start").agg(F.sum("revenue").alias("revenue")).where("revenue IS NOT NULL")
-    parts = orders.unionByName(shift_period(monthly, 1, "revenue", "month_before", by), allowMissingColumns=True)
+    lines = join_dims(lines, star, "inner", date=["month_start"], distinct=True)
+    # Every grain and every shifted period is added up from the months.
+    sums = lines.groupBy(*by, "month_start").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units"))
+    monthly = sums.where("revenue IS NOT NULL").select(*by, "month_start", "revenue")
+    parts = sums.unionByName(shift_period(monthly, 1, "revenue", "month_before", by), allowMissingColumns=True)
     parts = parts.unionByName(shift_period(monthly, 3, "revenue", "quarter_before", by), allowMissingColumns=True)
     months = star.dim_date.select("year", "quarter_label", "month_num", "month_start").distinct()
     if "quarter_label" in chosen:
         months = months.where(F.col("quarter_label").isin(*chosen["quarter_label"]))
     calendar = ["year", "quarter_label", "month_num"]
+    placed = lines.where("order_id IS NOT NULL").select(*by, "month_start", "order_id").join(months, "month_start")
+    parts = parts.join(months, "month_start").unionByName(_new_orders(placed, by, calendar), allowMissingColumns=True)
     groups = [[F.col(c) for c in (*by, *calendar[:n])] for n in (3, 2, 1, 0)]
     total = lambda name: F.sum(name).cast(REVENUE_SUM)
     grain = (
@@ -59,13 +76,18 @@ def measures_by_grain(star: Star, slicers: Slicers | None = None, by: Sequence[s
         .when(F.grouping("year") == 0, "year")
         .otherwise("total")
     )
+    orders = (
+        F.when(F.grouping("month_num") == 0, F.sum("new_3"))
+        .when(F.grouping("quarter_label") == 0, F.sum("new_2"))
+        .when(F.grouping("year") == 0, F.sum("new_1"))
+        .otherwise(F.sum("new_0"))
+    )
     found = (
-        parts.join(months, "month_start")
-        .groupingSets(groups, *by, *calendar)
+        parts.groupingSets(groups, *by, *calendar)
         .agg(
             grain.alias("grain"),
             total("revenue").alias("total_revenue"),
-            F.count_distinct("order_id").alias("total_orders"),
+            F.coalesce(orders, F.lit(0)).alias("total_orders"),
             F.sum("units").cast("long").alias("total_units"),
             total("month_before").alias("previous_month_revenue"),
             total("quarter_before").alias("previous_quarter_revenue"),

@@ -7,6 +7,7 @@ import pytest
 from starkpi.plans import periods
 from starkpi.operators.measures import evaluate
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.test_plans import plan_text
 
 
 @pytest.mark.parametrize("name", ["measures_by_grain", "month_close_restatement"])
@@ -32,3 +33,9 @@ def test_grains_follow_slicers_and_groups(star):
     expected = evaluate(star, ["region_name", "year"], slicers)
     names = ["region_name", "year", "total_revenue", "total_orders", "total_units", "avg_order_value"]
     assert_same_rows(rows_of_spark(found.select(names)), rows_of_spark(expected.where("year IS NOT NULL").select(names)))
+
+
+def test_grains_do_not_repeat_orders(star):
+    plan = plan_text(periods.measures_by_grain(star))
+    expanded = [part for part in plan.split("\n\n") if ") Expand" in part]
+    assert expanded and not any("order_id" in part for part in expanded)
