@@ -3,8 +3,8 @@
 A load brings new lines, late ones and corrections. It touches the months in which a line became
 current or was replaced; only these are computed anew and rewritten. The folder holds
 
-- ``lines``: the current lines, in ranges of their key;
-- ``touched/load=<n>``: the months that load n touches, written before its lines are merged;
+- ``lines``: the current lines with the columns that the KPIs need, in ranges of their key;
+- ``touched/load=<n>``: the months that load n touches, taken from the lines that it changed;
 - ``kpis``: the table, one partition per month;
 - ``refreshed``: what the last load held that is in the table.
 
@@ -20,8 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starkpi.operators.current_state import CurrentTable, latest, read_mark, write_mark
+from starkpi.operators.current_state import CurrentTable, read_mark, write_mark
+from starkpi.operators.current_state import latest as latest
 from starkpi.plans.current import batches_by_cutoffs, coverage
 from starkpi.schema import FACT_SALES, REVENUE_SUM
 from starkpi.star import Star
@@ -31,6 +33,7 @@ KPI_COLUMNS = [*MONTH, "total_revenue", "total_orders", "total_units", "refresh_
 KPI_SCHEMA = (
     "total_revenue decimal(22,2), total_orders long, total_units long, refresh_count int, last_refresh int, year int, month_num int"
 )
+LINES = T.StructType([FACT_SALES[c] for c in ("sales_id", "order_id", "date_key", "quantity", "revenue", "loaded_at")])
 # The last quarter of 2024 is loaded month by month.
 CUTOFFS = tuple(dt.datetime(year, month, 1, tzinfo=dt.timezone.utc) for year, month in ((2024, 10), (2024, 11), (2024, 12), (2025, 1)))
 
@@ -40,7 +43,7 @@ class MonthlyKpis:
 
     def __init__(self, star: Star, root: str):
         self.star, self.spark, self.root = star, star.spark, root.rstrip("/")
-        self.lines = CurrentTable(self.spark, f"{self.root}/lines", FACT_SALES)
+        self.lines = CurrentTable(self.spark, f"{self.root}/lines", LINES)
         self.days = star.dim_date.select("date_key", *MONTH).distinct()
 
     def read(self) -> DataFrame:
@@ -63,17 +66,13 @@ class MonthlyKpis:
         self._write(self.days.select(MONTH).distinct().withColumns(blank), "static")
 
     def merge(self, number: int, load: DataFrame, note: str, replace: bool) -> None:
-        """Note the months that a load touches, then merge its lines."""
-        changed = latest(load).select("sales_id", "date_key")
-        if not replace:
-            replaced = self.lines.near(load).join(load.select("sales_id"), "sales_id", "left_semi")
-            changed = changed.unionByName(replaced.select("sales_id", "date_key"))
-        months = changed.select("date_key").distinct().join(self.days, "date_key").select(MONTH).distinct()
-        months.write.mode("overwrite").parquet(f"{self.root}/touched/load={number}")
+        """Merge the lines of load ``number``, which is also the number of its batch."""
         self.lines.merge(load, note=note, replace=replace)
 
     def refresh(self, number: int) -> None:
-        """Rewrite the months that load ``number`` touched from the current lines."""
+        """Rewrite the months that load ``number``, the last one merged, touched from the current lines."""
+        touched = self.lines.changed().select("date_key").distinct().join(self.days, "date_key").select(MONTH).distinct()
+        touched.write.mode("overwrite").parquet(f"{self.root}/touched/load={number}")
         log = self.spark.read.schema("year int, month_num int, load int").parquet(f"{self.root}/touched").where(F.col("load") <= number)
         months = log.groupBy(*MONTH).agg(F.count("*").cast("int").alias("refresh_count"), F.max("load").alias("last_refresh"))
         months = months.where(F.col("last_refresh") == number)

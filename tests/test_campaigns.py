@@ -71,6 +71,16 @@ def test_kpi_refresh_leaves_other_months_and_notices_changes(star, tmp_path):
     assert total == current.agg(F.sum("revenue")).collect()[0][0]
 
 
+def test_kpi_refresh_keeps_the_stored_lines_of_former_loads(star, duck, tmp_path):
+    files = lambda: set(star.spark.read.parquet(str(tmp_path / "lines" / "table")).inputFiles())
+    *cutoffs, last = kpi_refresh.CUTOFFS
+    kpi_refresh.incremental_kpi_refresh(star.replace(fact_sales=star.fact_sales.where(F.col("loaded_at") < F.lit(last))), str(tmp_path), cutoffs)
+    before = files()
+    rows = rows_of_spark(kpi_refresh.incremental_kpi_refresh(star, str(tmp_path)))
+    assert before < files()
+    assert_same_rows(rows, rows_of_duck(duck, kpi_refresh.INCREMENTAL_KPI_REFRESH_SQL))
+
+
 def test_weighted_lines_follow_the_star(star):
     drawn = weighted_fact_like(star)
     rows = drawn.join(star.dim_date.select("date_key", "month_num"), "date_key").select("sales_id", "product_id", "region_id", "month_num", "date_redrawn", "date_key").collect()
