@@ -174,3 +174,20 @@ def test_merge_rewrites_only_touched_ranges(spark, star, duck, tmp_path):
     table.merge(fact.where(F.col("sales_id") >= 20000))  # merging a batch again changes nothing
     assert set(os.listdir(tmp_path / "table" / "key_range=0")) == before
     assert_same_rows(rows_of_spark(table.read()), rows_of_duck(duck, LATEST_SQL))
+
+
+def test_merge_writes_only_changed_lines(spark, star, tmp_path):
+    table = CurrentTable(spark, str(tmp_path), FACT_SALES, width=500)
+    first = latest(star.fact_sales.where("sales_id < 3000"))
+    files = lambda: set(spark.read.parquet(str(tmp_path / "table")).inputFiles())
+    table.merge(first)
+    before = files()
+    # Corrections in every key range, made up for the test; line 100 is delivered again and again.
+    later = lambda days: {"quantity": F.lit(7), "loaded_at": F.expr(f"timestampadd(DAY, {days}, loaded_at)")}
+    corrected = first.where("sales_id % 100 = 0").withColumns(later(1))
+    often = corrected.where("sales_id = 100").crossJoin(spark.range(1, 60)).withColumns(later("id")).drop("id")
+    table.merge(corrected.unionByName(often))
+    assert before < files()
+    assert spark.read.parquet(*(files() - before)).count() == corrected.count()
+    table.merge(first)  # older deliveries replace nothing
+    assert_same_rows(rows_of_spark(table.read()), rows_of_spark(latest(first.unionByName(corrected).unionByName(often))))
