@@ -228,15 +228,20 @@ def _cut(text: str):
     return run
 
 
-def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the text as bytes, the bytes that are left, and how many bytes and runs went."""
+def _with_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` with the text as bytes and its repeated windows in column ``_spans``."""
     docs = docs.withColumn(text, F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary"))
     keyed = docs.where(F.col(f"`{key}`").isNotNull())
     found = repeated_windows(keyed.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text")))
     spans = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "windows")).alias("_spans"))
-    joined = docs.join(spans, F.col(f"`{key}`") == F.col("_doc"), "left").drop("_doc")
+    return docs.join(spans, F.col(f"`{key}`") == F.col("_doc"), "left").drop("_doc")
+
+
+def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with the text as bytes, the bytes that are left, and how many bytes and runs went."""
+    joined = _with_spans(docs, key, text)
     extra = [StructField("rest", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())]
-    return joined.mapInArrow(_cut(text), StructType([*docs.schema.fields, *extra]))
+    return joined.mapInArrow(_cut(text), StructType([*joined.drop("_spans").schema.fields, *extra]))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -246,13 +251,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array([x.decode("utf-8", "ignore") for x in batch.column("rest").to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), texts], ["row", "text"])
+        # Cutting and decoding share one Python worker; a second step would hold another one per task.
+        for piece in _cut("text")(batches):
+            texts = pa.array([x.decode("utf-8", "ignore") for x in piece.column("rest").to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([piece.column("row"), texts], ["row", "text"])
 
     # The other columns travel together, so that none of their names can clash.
     others = F.struct(F.lit(0).alias("_"), *(f"`{c}`" for c in docs.columns if c != text)).alias("row")
     packed = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), others)
     schema = StructType([packed.schema["row"], StructField("text", StringType())])
-    left = cut_repeats(packed).select("row", "rest").mapInArrow(run, schema)
+    left = _with_spans(packed, "doc_id", "text").select("row", "text", "_spans").mapInArrow(run, schema)
     return left.select(*(F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))

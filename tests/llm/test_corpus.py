@@ -194,3 +194,9 @@ def test_repeats_keep_rows_without_a_key_and_clashing_columns(spark):
     assert left.columns == docs.columns
     got = {r.rest: (r.doc_id, r.text) for r in left.collect()}
     assert got["s"] == (2, "y") and got["t"] == (None, passage)
+
+
+def test_repeats_are_cut_and_decoded_in_one_worker(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    plan = repeats.remove_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.partition("Join")[0].count("MapInArrow") == 1
