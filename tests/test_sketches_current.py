@@ -191,3 +191,18 @@ def test_merge_writes_only_changed_lines(spark, star, tmp_path):
     assert spark.read.parquet(*(files() - before)).count() == corrected.count()
     table.merge(first)  # older deliveries replace nothing
     assert_same_rows(rows_of_spark(table.read()), rows_of_spark(latest(first.unionByName(corrected).unionByName(often))))
+
+
+def test_merge_finds_touched_ranges_without_shuffling_the_table(spark, star, tmp_path):
+    table = CurrentTable(spark, str(tmp_path), FACT_SALES, width=500)
+    table.merge(star.fact_sales.where("sales_id < 2000"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # No table counts as small, as with a large batch.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        near = table.near(star.fact_sales.where("sales_id BETWEEN 600 AND 700"))
+        plan = near._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.sales_id // 500 for r in near.collect()} == {1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
