@@ -56,14 +56,28 @@ def batches_by_cutoffs(fact: DataFrame, cutoffs: Sequence) -> list[DataFrame]:
     return out
 
 
-def coverage(lines: DataFrame) -> dict:
-    """How many lines there are, an order-free digest of them, and their latest load time."""
-    found = lines.agg(
+def coverage(lines: DataFrame, cutoffs: Sequence = ()) -> list[dict]:
+    """What the lines up to the end of each batch hold, for all batches that ``cutoffs`` make, in one scan.
+
+    That is how many lines there are, an order-free digest of them, and their latest load time. Lines
+    without a load time count to the last batch.
+    """
+    reached = [F.when(F.col("loaded_at") >= F.lit(c), 1).otherwise(0) for c in cutoffs]
+    number = F.when(F.col("loaded_at").isNull(), len(cutoffs)).otherwise(sum(reached, F.lit(0)))
+    found = lines.groupBy(number.alias("batch")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)")).alias("digest"),
         F.max(F.unix_micros("loaded_at")).alias("through"),
-    ).collect()[0]
-    return {"rows": found["rows"], "digest": int(found["digest"] or 0), "through": found["through"]}
+    )
+    batches = {r["batch"]: r for r in found.collect()}
+    held, out = {"rows": 0, "digest": 0, "through": None}, []
+    for n in range(len(cutoffs) + 1):
+        if n in batches:
+            new = batches[n]
+            through = held["through"] if new["through"] is None else new["through"]
+            held = {"rows": held["rows"] + new["rows"], "digest": held["digest"] + int(new["digest"]), "through": through}
+        out.append(held)
+    return out
 
 
 def incremental_merge(
@@ -82,13 +96,15 @@ def incremental_merge(
     done = json.loads(note) if note else {"rows": 0, "digest": 0, "through": None}
     if done["rows"]:
         merged_until = F.timestamp_micros(F.lit(done["through"]))
-        if coverage(fact.where(F.col("loaded_at") <= merged_until)) != done:
-            table.merge(fact, note=json.dumps(coverage(fact)), replace=True)
+        if coverage(fact.where(F.col("loaded_at") <= merged_until)) != [done]:
+            table.merge(fact, note=json.dumps(coverage(fact)[0]), replace=True)
             return table.read()
         fact = fact.where(F.col("loaded_at") > merged_until)
-    for batch in batches_by_cutoffs(fact, load_time_cutoffs(fact) if cutoffs is None else cutoffs):
-        new = coverage(batch)
-        if new["rows"]:
-            done = {"rows": done["rows"] + new["rows"], "digest": done["digest"] + new["digest"], "through": new["through"]}
-            table.merge(batch, note=json.dumps(done))
+    cutoffs = load_time_cutoffs(fact) if cutoffs is None else cutoffs
+    merged = 0
+    for batch, new in zip(batches_by_cutoffs(fact, cutoffs), coverage(fact, cutoffs)):
+        if new["rows"] > merged:
+            merged = new["rows"]
+            note = {"rows": done["rows"] + merged, "digest": done["digest"] + new["digest"], "through": new["through"]}
+            table.merge(batch, note=json.dumps(note))
     return table.read()

@@ -106,11 +106,11 @@ def incremental_kpi_refresh(star: Star, root: str, cutoffs: Sequence[dt.datetime
     table = MonthlyKpis(star, root)
     loads = batches_by_cutoffs(star.fact_sales, cutoffs)
     ends = sorted(cutoffs)
+    held = coverage(star.fact_sales, ends)
 
     def until(number: int) -> str:
         """What load ``number`` and those before it hold."""
-        lines = star.fact_sales.where(F.col("loaded_at") < F.lit(ends[number - 1])) if number <= len(ends) else star.fact_sales
-        return json.dumps({"load": number, "cutoffs": [c.isoformat() for c in ends[: number - 1]], "lines": coverage(lines)})
+        return json.dumps({"load": number, "cutoffs": [c.isoformat() for c in ends[: number - 1]], "lines": held[number - 1]})
 
     note = table.lines.finish()
     done = json.loads(note)["load"] if note else 0

@@ -81,6 +81,14 @@ def test_kpi_refresh_keeps_the_stored_lines_of_former_loads(star, duck, tmp_path
     assert_same_rows(rows, rows_of_duck(duck, kpi_refresh.INCREMENTAL_KPI_REFRESH_SQL))
 
 
+def test_kpi_refresh_measures_all_loads_in_one_scan(odd_star, odd_duck, tmp_path, monkeypatch):
+    calls, coverage = [], kpi_refresh.coverage
+    monkeypatch.setattr(kpi_refresh, "coverage", lambda *args: calls.append(args) or coverage(*args))
+    rows = rows_of_spark(kpi_refresh.incremental_kpi_refresh(odd_star, str(tmp_path)))
+    assert len(calls) == 1
+    assert_same_rows(rows, rows_of_duck(odd_duck, kpi_refresh.INCREMENTAL_KPI_REFRESH_SQL))
+
+
 def test_weighted_lines_follow_the_star(star):
     drawn = weighted_fact_like(star)
     rows = drawn.join(star.dim_date.select("date_key", "month_num"), "date_key").select("sales_id", "product_id", "region_id", "month_num", "date_redrawn", "date_key").collect()

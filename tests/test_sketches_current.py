@@ -132,6 +132,19 @@ def test_incremental_merge_takes_new_and_changed_lines(spark, star):
     same(merge(doubled), doubled)
 
 
+def test_coverage_of_batches_equals_that_of_their_lines(star):
+    fact = star.fact_sales.where("sales_id < 500")
+    # Made-up rows: lines that come twice, and some without a key or a load time.
+    odd = fact.where("sales_id < 20").withColumns({"sales_id": F.lit(None).cast("long"), "loaded_at": F.lit(None).cast("timestamp")})
+    lines = fact.unionByName(fact.where("sales_id < 100")).unionByName(odd)
+    first, *rest = current.load_time_cutoffs(lines)
+    cutoffs = [first, first, *rest]  # nothing is loaded between the first two
+    found = current.coverage(lines, cutoffs)
+    assert found[:-1] == [current.coverage(lines.where(F.col("loaded_at") < F.lit(c)))[0] for c in cutoffs]
+    assert found[-1:] == current.coverage(lines) and found[-1]["rows"] == lines.count()
+    assert current.coverage(lines.limit(0), cutoffs) == [{"rows": 0, "digest": 0, "through": None}] * 5
+
+
 @pytest.mark.parametrize("stopped", ["before publishing", "while publishing", "before its mark"])
 def test_merge_goes_on_after_a_stop(spark, star, monkeypatch, tmp_path, stopped):
     table = CurrentTable(spark, str(tmp_path), FACT_SALES, width=500)
