@@ -206,6 +206,19 @@ def test_merge_writes_only_changed_lines(spark, star, tmp_path):
     assert_same_rows(rows_of_spark(table.read()), rows_of_spark(latest(first.unionByName(corrected).unionByName(often))))
 
 
+def test_merge_reads_a_batch_of_rare_keys_once(spark, star, tmp_path):
+    table = CurrentTable(spark, str(tmp_path), FACT_SALES)
+    fact = star.fact_sales.where("sales_id < 3000")
+    row = F.struct(*fact.columns).alias("_row")
+    scans = lambda lines: table._combined(lines.select("sales_id", "loaded_at", row))._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    assert scans(fact) == scans(fact.limit(0)) == 1
+    # Made-up rows: line 100 is delivered again and again, others come without a key.
+    often = fact.where("sales_id = 100").limit(1).crossJoin(spark.range(200)).drop("id")
+    keyless = often.withColumn("sales_id", F.lit(None).cast("long"))
+    rows = table._combined(fact.unionByName(often).unionByName(keyless).select("sales_id", "loaded_at", row))
+    assert rows.where("sales_id = 100").count() == 1 and rows.where("sales_id IS NULL").count() == 200
+
+
 def test_merge_finds_touched_ranges_without_shuffling_the_table(spark, star, tmp_path):
     table = CurrentTable(spark, str(tmp_path), FACT_SALES, width=500)
     table.merge(star.fact_sales.where("sales_id < 2000"))
